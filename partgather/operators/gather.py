@@ -35,10 +35,12 @@ def union_inputs(*inputs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
 
 
-def part_states(messages: DataFrame) -> DataFrame:
+def part_states(messages: DataFrame, count_messages: bool = False) -> DataFrame:
     """One row per (key, part): ``key, message_index, first_seq, last_seq,
     arrival_ms`` (of the part's last message) and ``last_total`` (the declared
-    total on the part's last message)."""
+    total on the part's last message). With ``count_messages`` also
+    ``n_messages``, the part's distinct messages (copies count once)."""
+    extra = [F.count_distinct("seq").alias("n_messages")] if count_messages else []
     return (
         keyed_messages(messages)
         .groupBy("key", "message_index")
@@ -47,6 +49,7 @@ def part_states(messages: DataFrame) -> DataFrame:
             F.max("seq").alias("last_seq"),
             F.max_by("arrival_ms", "seq").alias("arrival_ms"),
             F.max_by("to_complete_at", "seq").alias("last_total"),
+            *extra,
         )
     )
 
@@ -54,9 +57,12 @@ def part_states(messages: DataFrame) -> DataFrame:
 def aggregates_from_parts(parts: DataFrame) -> DataFrame:
     """Key aggregates from :func:`part_states` rows.
 
-    Returns ``key, completed_at, n_parts, parts, payload_json, last_seq``.
+    Returns ``key, completed_at, n_parts, parts, payload_json, last_seq`` and,
+    when the parts carry ``n_messages``, ``version`` (messages folded).
     """
+    extra = [F.sum("n_messages").cast("bigint").alias("version")] if "n_messages" in parts.columns else []
     agg = parts.groupBy("key").agg(
+        *extra,
         F.max_by("last_total", "last_seq").alias("completed_at"),
         F.count(F.lit(1)).cast("int").alias("n_parts"),
         F.max("last_seq").alias("last_seq"),
@@ -77,6 +83,7 @@ def aggregates_from_parts(parts: DataFrame) -> DataFrame:
         "parts",
         render_payload(F.col("parts")).alias("payload_json"),
         "last_seq",
+        *(["version"] if extra else []),
     )
 
 
