@@ -121,7 +121,10 @@ def with_decoded_message(df: DataFrame, raw: str, out: str) -> DataFrame:
     return df.withColumn(out, decoded).drop(t, v, idx, tot)
 
 
-_PAYLOAD_SCHEMA = r"^OBJECT<((`-?[0-9]+`|-?[0-9]+): STRING(, )?)*>$"
+# One "name: STRING" entry of a payload's variant schema. Entries are removed
+# one match at a time; a single pattern repeating over the whole schema text
+# would recurse once per entry in the JVM's regex engine.
+_PAYLOAD_ENTRY = r"`?-?[0-9]+`?: STRING(, )?"
 
 
 def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
@@ -139,7 +142,7 @@ def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
     df = df.withColumn(v, F.try_parse_json(F.col(t)))
     df = _with_int_field(df, v, "completedAt", done)
     df = df.withColumn(pk, F.schema_of_variant(F.try_variant_get(F.col(v), "$.payload", "variant")))
-    payload_ok = F.col(pk).rlike(_PAYLOAD_SCHEMA)
+    payload_ok = F.regexp_replace(F.col(pk), _PAYLOAD_ENTRY, "") == F.lit("OBJECT<>")
     # The variant sorts object fields; from_json keeps the stored order. It only
     # runs on values whose payload already passed the checks above.
     ordered = F.from_json(F.col(t), "payload MAP<STRING,STRING>")["payload"]

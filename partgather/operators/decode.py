@@ -63,9 +63,20 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.when(good, F.col("_v.to_complete_at")).alias("to_complete_at"),
         outcome.alias("outcome"),
         error.alias("error"),
+        # Catalyst pushes filters below projections by inlining their
+        # expressions, which would repeat the JSON parse inside every filter
+        # that reads the outcome. A nondeterministic column in this projection
+        # keeps filters above it, so each record is parsed once.
+        F.spark_partition_id().alias("decode_task"),
     )
 
 
+def with_outcome(decoded: DataFrame, outcomes) -> DataFrame:
+    """Rows of ``decoded`` whose outcome is one of ``outcomes``; the filter
+    stays above the decoding projection (see :func:`decode_records`)."""
+    return decoded.where(F.col("outcome").isin(*outcomes) & (F.col("decode_task") >= 0))
+
+
 def decode_message_records(records: DataFrame) -> DataFrame:
     """One row per record that is not dropped: decoded fields for good records,
     ``rejected`` and an error for bad ones.
@@ -73,7 +84,7 @@ def decode_message_records(records: DataFrame) -> DataFrame:
     Returns ``topic, partition, offset, source, key, message_index,
     to_complete_at, rejected, error``.
     """
-    d = decode_records(records).where(~F.col("outcome").isin(*DROPPED))
+    d = with_outcome(decode_records(records), (GOOD,) + REJECTED)
     return d.select(
         "topic",
         "partition",
@@ -94,7 +105,7 @@ def skip_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     the raw bytes unchanged; the good frame holds the decoded messages.
     Rejected, good and dropped records account for every record once.
     """
-    rejected = decoded.where(F.col("outcome").isin(*REJECTED)).select(
+    rejected = with_outcome(decoded, REJECTED).select(
         "topic", "partition", "offset", "key", "value", "error"
     )
     return good_messages(decoded), rejected
@@ -108,7 +119,7 @@ def good_messages(decoded: DataFrame) -> DataFrame:
     record order ``(timestamp, topic, partition, offset)`` and ``arrival_ms``
     the record time in epoch milliseconds.
     """
-    good = decoded.where(F.col("outcome") == GOOD)
+    good = with_outcome(decoded, (GOOD,))
     return good.select(
         "topic",
         "partition",

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.operators.decode import DROPPED, GOOD, OUTCOMES, REJECTED, decode_records, record_order
+from partgather.operators.decode import GOOD, OUTCOMES, REJECTED, decode_records, record_order, with_outcome
 from partgather.sources.sinks import append_new
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def ingest_records(records: DataFrame, table_dir: str) -> dict:
         obs, *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in OUTCOMES]
     )
     rejected = F.col("outcome").isin(*REJECTED)
-    kept = decoded.where(~F.col("outcome").isin(*DROPPED)).select(
+    kept = with_outcome(decoded, (GOOD,) + REJECTED).select(
         "topic",
         "partition",
         "offset",

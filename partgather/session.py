@@ -15,11 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "partgather", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local-mode session with the settings the jobs assume (UI off, AQE on, UTC)."""
+def local_session(
+    app: str = "partgather", cores: str = "*", shuffle_partitions: int = 8, memory: str = "16g"
+) -> SparkSession:
+    """A local-mode session with the settings the jobs assume (UI off, AQE on,
+    UTC). In local mode every task runs inside the driver JVM, so its heap is
+    the memory of the whole "cluster"."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
