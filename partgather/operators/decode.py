@@ -26,6 +26,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     arrives in fewer partitions than the cluster has cores (for example one
     large file with a single row group). Inputs with enough partitions, as at
     scale, are left as they are."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from partgather.functions.json_codec import encode_key, encode_message_value
 from partgather.functions.keys import route, utc_second_key
+
+
 from partgather.operators.ranges import explode_range
 
 TOPIC_PREFIX = "parts.in."
