@@ -74,6 +74,7 @@ def keyed_scan(
     sums: tuple[str, ...] = (),
     lasts: tuple[str, ...] = (),
     extra=None,
+    maxes: tuple[str, ...] = (),
 ) -> DataFrame:
     """Running sums and previous values within each key, in ``order``.
 
@@ -81,7 +82,8 @@ def keyed_scan(
     ``c`` in ``sums`` adds ``cum_c`` (sum over the key's rows up to and
     including this one) and ``tot_c`` (sum over all of the key's rows). For
     each ``c`` in ``lasts`` adds ``prev_c``, the last non-null value of ``c`` on
-    the key's earlier rows. ``extra`` maps a column name to a function of the
+    the key's earlier rows, and for each ``c`` in ``maxes`` adds ``prior_max_c``,
+    the largest value of ``c`` on the key's earlier rows. ``extra`` maps a column name to a function of the
     chunk-local window, for lookups that never cross a chunk boundary.
     """
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
@@ -94,6 +96,8 @@ def keyed_scan(
         out = out.withColumn(f"_loc_cum_{c}", F.sum(c).over(run)).withColumn(f"_loc_tot_{c}", F.sum(c).over(every))
     for c in lasts:
         out = out.withColumn(f"_loc_prev_{c}", F.last(c, ignorenulls=True).over(before))
+    for c in maxes:
+        out = out.withColumn(f"_loc_pmax_{c}", F.max(c).over(before))
     for name, fn in (extra or {}).items():
         out = out.withColumn(name, fn(w))
     if n_chunks == 1:
@@ -101,11 +105,14 @@ def keyed_scan(
             out = out.withColumnRenamed(f"_loc_cum_{c}", f"cum_{c}").withColumnRenamed(f"_loc_tot_{c}", f"tot_{c}")
         for c in lasts:
             out = out.withColumnRenamed(f"_loc_prev_{c}", f"prev_{c}")
+        for c in maxes:
+            out = out.withColumnRenamed(f"_loc_pmax_{c}", f"prior_max_{c}")
         return out
     order_struct = F.struct(*[F.col(o) for o in order])
     summary = out.groupBy(key, CHUNK).agg(
         *[F.first(f"_loc_tot_{c}").alias(f"_t_{c}") for c in sums],
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_l_{c}") for c in lasts],
+        *[F.max(c).alias(f"_m_{c}") for c in maxes],
     )
     wk = Window.partitionBy(key).orderBy(CHUNK)
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -116,6 +123,7 @@ def keyed_scan(
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sums],
         *[F.sum(f"_t_{c}").over(whole).alias(f"tot_{c}") for c in sums],
         *[F.last(f"_l_{c}", ignorenulls=True).over(earlier).alias(f"_pl_{c}") for c in lasts],
+        *[F.max(f"_m_{c}").over(earlier).alias(f"_pm_{c}") for c in maxes],
     )
     out = out.join(summary, [key, CHUNK])
     for c in sums:
@@ -123,5 +131,8 @@ def keyed_scan(
     for c in lasts:
         out = out.withColumn(f"prev_{c}", F.coalesce(F.col(f"_loc_prev_{c}"), F.col(f"_pl_{c}")))
     drop = [f"_loc_cum_{c}" for c in sums] + [f"_loc_tot_{c}" for c in sums] + [f"_off_{c}" for c in sums]
+    for c in maxes:
+        out = out.withColumn(f"prior_max_{c}", F.greatest(F.col(f"_loc_pmax_{c}"), F.col(f"_pm_{c}")))
     drop += [f"_loc_prev_{c}" for c in lasts] + [f"_pl_{c}" for c in lasts]
+    drop += [f"_loc_pmax_{c}" for c in maxes] + [f"_pm_{c}" for c in maxes]
     return out.drop(*drop)

@@ -135,3 +135,11 @@ def restore_and_resume_aggregates(spark: SparkSession, data_dir: str) -> DataFra
     resumed = store.resume_from_snapshot(snapshot, good_records(spark, data_dir))
     resumed.write.parquet(f"{work}/aggregates")
     return spark.read.parquet(f"{work}/aggregates")
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input records whose create time lags over an hour behind records
+    appended before them to the same topic partition."""
+    from partgather.operators import late
+
+    return late.late_records(read_topic_records(spark, data_dir))

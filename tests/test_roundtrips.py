@@ -67,3 +67,13 @@ def test_restore_without_new_records_keeps_snapshot(spark, small_dir):
     out = topic_jobs.restore_and_resume_aggregates(spark, small_dir)
     assert out.where(F.col("completed_at").isNull()).count() == 0
     assert out.select("key").distinct().count() == out.count()
+
+
+def test_late_records_same_with_many_chunks(spark, small_dir):
+    from partgather.operators import late
+    from partgather.sources.tables import read_topic_records
+
+    recs = read_topic_records(spark, small_dir)
+    one = sorted(tuple(r) for r in late.late_records(recs).collect())
+    many = sorted(tuple(r) for r in late.late_records(recs, rows_per_chunk=300).collect())
+    assert one == many and len(one) > 0
