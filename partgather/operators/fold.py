@@ -30,7 +30,8 @@ from partgather.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, plan_chu
 @dataclass
 class FoldSpec:
     """What to fold: ``init()`` makes a fresh state, ``steps[i](key, row,
-    state)`` folds one message of input ``i``, ``emit(key, state)`` turns a
+    state)`` folds one message of input ``i`` (``steps[None]`` serves inputs
+    without a step of their own), ``emit(key, state)`` turns a
     state into an output row (a dict matching ``schema``), and ``merge``
     (optional) combines the states of two consecutive runs."""
 
@@ -44,29 +45,37 @@ class FoldSpec:
 def _fold_frame(spec: FoldSpec, key: str, pdf: pd.DataFrame):
     state = spec.init()
     for row in pdf.sort_values("seq", kind="stable").itertuples(index=False):
-        state = spec.steps[int(row.input)](key, row, state)
+        step = spec.steps.get(int(row.input), spec.steps.get(None))
+        if step is None:
+            raise KeyError(f"no step for input {row.input}")
+        state = step(key, row, state)
     return state
 
 
 def cogroup_fold(
-    inputs: dict[int, DataFrame],
+    inputs: dict[int, DataFrame] | DataFrame,
     spec: FoldSpec,
     predicate: Callable[[Column], Column] | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    input_col: str = "source",
 ) -> DataFrame:
     """Fold several inputs per key.
 
     ``inputs`` maps an input number to a frame with ``key, seq`` and the
-    columns the steps read. Returns one row per key built by ``spec.emit``,
-    plus ``is_complete`` when ``predicate`` (a function of the result frame's
-    columns) is given.
+    columns the steps read, or is one frame whose ``input_col`` tells each
+    row's input (several inputs stored in one table are then read once).
+    Returns one row per key built by ``spec.emit``, plus ``is_complete`` when
+    ``predicate`` (a function of the result frame's columns) is given.
     """
-    tagged = None
-    for i, df in inputs.items():
-        part = df.where(F.col("key").isNotNull()).withColumn("input", F.lit(int(i)))
-        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
-    if tagged is None:
-        raise ValueError("at least one input is required")
+    if isinstance(inputs, DataFrame):
+        tagged = inputs.where(F.col("key").isNotNull()).withColumn("input", F.col(input_col).cast("int"))
+    else:
+        tagged = None
+        for i, df in inputs.items():
+            part = df.where(F.col("key").isNotNull()).withColumn("input", F.lit(int(i)))
+            tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+        if tagged is None:
+            raise ValueError("at least one input is required")
     schema = spec.schema
 
     if spec.merge is None:
@@ -145,4 +154,4 @@ def standard_spec() -> FoldSpec:
             T.StructField("payload_json", T.StringType()),
         ]
     )
-    return FoldSpec(init=init, steps={1: step, 2: step, 3: step}, emit=emit, schema=schema, merge=merge)
+    return FoldSpec(init=init, steps={None: step}, emit=emit, schema=schema, merge=merge)

@@ -25,7 +25,8 @@ def with_generations(
 ) -> DataFrame:
     """Distinct messages with ``generation`` (from 1, in seq order per key)."""
     msgs = distinct_messages(messages)
-    chunker = plan_chunks(msgs, F.col("seq"), rows_per_chunk)
+    # Chunks are sized on the raw input: counting it needs no shuffle.
+    chunker = plan_chunks(messages.where(F.col("key").isNotNull()), F.col("seq"), rows_per_chunk)
     rows = chunker.assign(msgs, F.col("seq"))
     gaps = keyed_scan(rows, "key", ["seq"], chunker.n_chunks, lasts=("arrival_ms",))
     restart = (

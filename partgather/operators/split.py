@@ -102,11 +102,21 @@ def reconcile_deliveries(receipts: DataFrame, good: DataFrame) -> DataFrame:
         F.max("to_complete_at").cast("int").alias("max_declared"),
     )
     arrived = good.groupBy("key", "message_index").agg(F.count(F.lit(1)).alias("n"))
-    joined = asked.join(arrived, "key", "left")
+    # An inner join lets adaptive execution split a hot key on either side;
+    # keys without arrivals are added back by the one-row-per-key join below.
+    matched = arrived.join(asked.select("key", "max_declared"), "key")
     in_range = (F.col("message_index") >= 1) & (F.col("message_index") <= F.col("max_declared"))
-    per_key = joined.groupBy("key", "n_requests", "declared", "max_declared").agg(
+    counts = matched.groupBy("key").agg(
         F.count(F.when(in_range, 1)).cast("int").alias("received"),
-        F.coalesce(F.sum(F.when(~in_range, F.col("n"))), F.lit(0)).cast("bigint").alias("extra_records"),
+        F.sum(F.when(~in_range, F.col("n"))).cast("bigint").alias("extra_records"),
+    )
+    per_key = asked.join(counts, "key", "left").select(
+        "key",
+        "n_requests",
+        "declared",
+        "max_declared",
+        F.coalesce(F.col("received"), F.lit(0)).alias("received"),
+        F.coalesce(F.col("extra_records"), F.lit(0)).cast("bigint").alias("extra_records"),
     )
     return per_key.select(
         "key",

@@ -10,7 +10,7 @@ steps AS (
   SELECT *, to_complete_at = n_parts AS done,
          coalesce(lag(to_complete_at = n_parts) OVER (PARTITION BY key ORDER BY seq), false) AS was_done
   FROM running)
-SELECT make_timestamp((arrival_ms - arrival_ms % 3600000) * 1000) AS hour,
+SELECT make_timestamp((arrival_ms - arrival_ms % 3600000) * 1000) AT TIME ZONE 'UTC' AS hour,
        CASE WHEN done THEN 'upsert' ELSE 'delete' END AS op,
        CAST(count(*) AS BIGINT) AS n_changes, CAST(count(DISTINCT key) AS BIGINT) AS n_keys
 FROM steps WHERE done OR was_done GROUP BY 1, 2

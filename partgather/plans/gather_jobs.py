@@ -15,10 +15,9 @@ AS_OF_MS = 1773619200000
 
 def cogroup_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """One aggregate per key over all inputs: latest declared total, distinct
-    part count and the ordered payload."""
-    msgs = read_messages(spark, data_dir)
-    inputs = [msgs.where(F.col("source") == s) for s in (1, 2, 3)] + [msgs.where(~F.col("source").isin(1, 2, 3))]
-    return gather.cogroup_streams(*inputs).select("key", "completed_at", "n_parts", "payload_json")
+    part count and the ordered payload. The table already holds every input
+    (tagged by ``source``), so it is passed as one input and read once."""
+    return gather.cogroup_streams(read_messages(spark, data_dir)).select("key", "completed_at", "n_parts", "payload_json")
 
 
 def assemble_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,6 @@ def cogroup_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general fold run with the gatherer's own step on every input and
     the completion predicate; chunks of a key are folded apart and merged."""
     msgs = read_messages(spark, data_dir)
-    inputs = {s: msgs.where(F.col("source") == s) for s in (1, 2, 3)}
-    inputs[0] = msgs.where(~F.col("source").isin(1, 2, 3))
-    spec = fold.standard_spec()
-    step = spec.steps[1]
-    spec.steps = {i: step for i in inputs}
-    return fold.cogroup_fold(inputs, spec, predicate=lambda df: F.col("completed_at") == F.col("n_parts"))
+    return fold.cogroup_fold(
+        msgs, fold.standard_spec(), predicate=lambda df: F.col("completed_at") == F.col("n_parts"), input_col="source"
+    )

@@ -8,10 +8,13 @@ import os
 import pytest
 
 from partgather.plans import gather_jobs, reference_sql, replay_jobs, split_jobs, table_jobs, topic_jobs
+from partgather.streaming import jobs as stream_jobs
+from partgather.streaming import reference_sql as stream_sql
 from tests.conftest import duck_views
 from tests.helpers import bag
 
-MODULES = [gather_jobs, replay_jobs, split_jobs, table_jobs, topic_jobs]
+MODULES = [gather_jobs, replay_jobs, split_jobs, table_jobs, topic_jobs, stream_jobs]
+SQL = {**{n: reference_sql.load for n in reference_sql.available()}, **{n: stream_sql.load for n in stream_sql.available()}}
 
 
 def job(name):
@@ -22,11 +25,11 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} sample")
     got = bag(job(name)(spark, data_dir).collect())
-    want = bag(duck_views(data_dir).execute(reference_sql.load(name)).fetchall())
+    want = bag(duck_views(data_dir).execute(SQL[name](name)).fetchall())
     assert got == want

@@ -77,3 +77,27 @@ def test_late_records_same_with_many_chunks(spark, small_dir):
     one = sorted(tuple(r) for r in late.late_records(recs).collect())
     many = sorted(tuple(r) for r in late.late_records(recs, rows_per_chunk=300).collect())
     assert one == many and len(one) > 0
+
+
+def test_reconciliation_matches_a_direct_count(spark, small_dir):
+    from partgather.sources.tables import read_topic_records
+
+    out = {r.key: tuple(r)[1:] for r in split_jobs.request_delivery_reconciliation(spark, small_dir).collect()}
+    receipts = split.stamp_request_keys(read_requests(spark, small_dir)).collect()
+    good = decode.good_messages(decode.decode_records(read_topic_records(spark, small_dir))).collect()
+    asked = {}
+    for r in receipts:
+        if r.to_complete_at >= 1:
+            asked.setdefault(r.key, []).append(((r.requested_at, r.request_id), r.to_complete_at))
+    arrived = {}
+    for g in good:
+        arrived.setdefault(g.key, []).append(g.message_index)
+    want = {}
+    for key, reqs in asked.items():
+        declared = max(reqs)[1]
+        top = max(n for _, n in reqs)
+        idx = arrived.get(key, [])
+        received = len({i for i in idx if 1 <= i <= top})
+        extra = sum(1 for i in idx if not 1 <= i <= top)
+        want[key] = (len(reqs), declared, top, received, top - received, extra)
+    assert out == want

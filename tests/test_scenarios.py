@@ -126,3 +126,21 @@ def test_generations_cut_on_gaps(spark):
     assert gens == [("a", 1, 1, 2, 2, 2, 2, True), ("a", 2, 3, 3, 1, 1, 1, True), ("b", 1, 4, 4, 1, 1, 1, True)]
     live = {r.key for r in retention.expire_state(df, retention_ms=3).collect()}
     assert live == {"b"}
+
+
+def test_hot_key_is_cut_into_bounded_chunks(spark):
+    # One made-up key holds a third of the rows; chunks of any key stay near the target size.
+    from pyspark.sql import functions as F
+
+    from partgather.operators.ordered import CHUNK, plan_chunks
+
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}", 1, i, i % 40, 40) for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    chunker = plan_chunks(df, F.col("seq"), rows_per_chunk=300)
+    assert chunker.n_chunks >= 8
+    sizes = chunker.assign(df, F.col("seq")).groupBy("key", CHUNK).count()
+    assert sizes.where("key = 'hot'").count() >= 8
+    assert sizes.agg(F.max("count")).first()[0] <= 2 * 300
+    small = sorted(tuple(r) for r in running.running_aggregates(df, rows_per_chunk=300).collect())
+    whole = sorted(tuple(r) for r in running.running_aggregates(df).collect())
+    assert small == whole
