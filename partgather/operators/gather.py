@@ -35,12 +35,20 @@ def union_inputs(*inputs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
 
 
-def part_states(messages: DataFrame, count_messages: bool = False) -> DataFrame:
+def part_states(messages: DataFrame, count_messages: str | None = None) -> DataFrame:
     """One row per (key, part): ``key, message_index, first_seq, last_seq,
     arrival_ms`` (of the part's last message) and ``last_total`` (the declared
     total on the part's last message). With ``count_messages`` also
-    ``n_messages``, the part's distinct messages (copies count once)."""
-    extra = [F.count_distinct("seq").alias("n_messages")] if count_messages else []
+    ``n_messages``, the part's messages: ``"distinct"`` counts distinct
+    ``seq`` (copies count once), ``"rows"`` counts rows, for inputs whose rows
+    are already unique (such as topic records) and need no distinct count."""
+    if count_messages not in (None, "distinct", "rows"):
+        raise ValueError(count_messages)
+    extra = []
+    if count_messages == "distinct":
+        extra = [F.count_distinct("seq").alias("n_messages")]
+    elif count_messages == "rows":
+        extra = [F.count(F.lit(1)).alias("n_messages")]
     return (
         keyed_messages(messages)
         .groupBy("key", "message_index")

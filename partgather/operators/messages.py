@@ -87,6 +87,8 @@ def tap_inputs(messages: DataFrame, name: str = "tap_inputs"):
     from pyspark.sql import Observation
 
     obs = Observation(name)
+    # Row counts for the three inputs of the standard topology; other inputs
+    # are counted in the total.
     sources = [1, 2, 3]
     metrics = [F.count(F.lit(1)).alias("rows")] + [
         F.count(F.when(F.col("source") == s, 1)).alias(f"rows_source_{s}") for s in sources

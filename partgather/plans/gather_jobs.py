@@ -68,8 +68,18 @@ def source_mix_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tap_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit counts per input: distinct messages and keys."""
-    return messages.input_counts(read_messages(spark, data_dir))
+    """Audit counts per input: distinct messages and keys. The messages pass
+    through unchanged; their row counts per input are gathered as job metrics
+    while the counts are written to an audit table, which is returned."""
+    import logging
+
+    from partgather.session import scratch_path
+
+    tapped, metrics = messages.tap_inputs(read_messages(spark, data_dir))
+    audit = scratch_path(spark, "tap-inputs")
+    messages.input_counts(tapped).write.parquet(audit)
+    logging.getLogger(__name__).info("rows per input: %s", metrics.get)
+    return spark.read.parquet(audit)
 
 
 def aggregates_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:

@@ -38,9 +38,14 @@ def changelog_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tap_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes to the completed table counted by kind."""
+    """Every change to the completed table written to an audit table, then
+    counted by kind."""
+    from partgather.session import scratch_path
+
+    audit = scratch_path(spark, "tap-output")
     changes = running.completion_changelog(read_messages(spark, data_dir), with_payload=False)
-    return running.change_counts(changes)
+    changes.drop("payload_json").write.parquet(audit)
+    return running.change_counts(spark.read.parquet(audit))
 
 
 def approx_completion_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from partgather.sources.tables import read_messages, read_store_records, read_to
 def update_aggregates_table(messages: DataFrame, path: str) -> None:
     """Bring the aggregates table at ``path`` up to date with ``messages`` (the
     whole input so far): keys whose message count grew get a new version."""
-    agg = gather.aggregates_from_parts(gather.part_states(messages, count_messages=True))
+    agg = gather.aggregates_from_parts(gather.part_states(messages, count_messages="distinct"))
     append_versions(agg.select("key", "version", "completed_at", "n_parts", "payload_json"), path)
 
 

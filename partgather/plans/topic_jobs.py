@@ -58,7 +58,7 @@ def _gather_tables(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     work = scratch_path(spark, "gather")
     ingest.ingest_records(read_topic_records(spark, data_dir), f"{work}/records")
     good = ingest.read_good(spark, f"{work}/records")
-    agg = gather.aggregates_from_parts(gather.part_states(good, count_messages=True))
+    agg = gather.aggregates_from_parts(gather.part_states(good, count_messages="rows"))
     table = agg.select(
         "key",
         "version",
