@@ -78,3 +78,10 @@ def expire_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_keys_past_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys idle for more than three days before the latest arrival."""
     return retention.idle_keys(read_messages(spark, data_dir))
+
+
+def key_completion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods during which each key was complete: from the upsert that made it
+    complete to the delete that ended it (open if it is still complete)."""
+    changes = running.completion_changelog(read_messages(spark, data_dir), with_payload=False)
+    return running.completion_intervals(changes)

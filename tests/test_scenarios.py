@@ -144,3 +144,13 @@ def test_hot_key_is_cut_into_bounded_chunks(spark):
     small = sorted(tuple(r) for r in running.running_aggregates(df, rows_per_chunk=300).collect())
     whole = sorted(tuple(r) for r in running.running_aggregates(df).collect())
     assert small == whole
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 3])
+def test_completion_periods(scenario_messages, rows_per_chunk):
+    changes = running.completion_changelog(scenario_messages, with_payload=False)
+    periods = running.completion_intervals(changes, rows_per_chunk=rows_per_chunk).collect()
+    got = sorted((r.key, r.period, r.from_seq, r.to_seq, r.n_upserts) for r in periods)
+    assert [p[1:] for p in got if p[0] == "key_reused_larger"] == [(1, 2, 3, 1), (2, 5, None, 1)]
+    assert [p[1:] for p in got if p[0] == "repeat_after_completion"] == [(1, 2, None, 2)]
+    assert [p for p in got if p[0] in ("part_missing", "defaults")] == []
