@@ -83,8 +83,10 @@ def run_fold(
     available_now: bool = True,
     timeout_s: int = DEFAULT_TIMEOUT_S,
 ):
-    """Fold a normalised stream per key into ``sink`` (parquet, append)."""
-    out = normalised.groupBy("key").applyInPandasWithState(
+    """Fold a normalised stream per key into ``sink`` (parquet, append).
+    Messages seen before, in this batch, an earlier one or before a restart,
+    are dropped first by a deduplication on ``uid``."""
+    out = normalised.dropDuplicates(["uid"]).groupBy("key").applyInPandasWithState(
         make_fold(mode, retention_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

@@ -69,3 +69,17 @@ def test_completed_table_applies_deletes(spark, small_dir):
     want = {r.key for r in last.where("op = 'upsert'").collect()}
     assert table == want
     assert changes.where("op = 'delete'").count() > 0
+
+
+def test_record_changelog_stream_equals_batch(spark, small_dir):
+    from partgather.operators import decode
+    from partgather.sources.tables import read_topic_records
+
+    good = decode.good_messages(decode.decode_records(read_topic_records(spark, small_dir)))
+    batch = running.completion_changelog(good.select("key", "seq", "arrival_ms", "message_index", "to_complete_at"))
+    want = collections.Counter(
+        (r.seq.topic, r.seq.partition, r.seq.offset, r.key, r.version, r.op, r.completed_at, r.payload_json)
+        for r in batch.collect()
+    )
+    got = collections.Counter(tuple(r) for r in jobs.stream_completion_changelog(spark, small_dir).collect())
+    assert got == want and sum(got.values()) > 0
