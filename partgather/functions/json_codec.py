@@ -55,7 +55,7 @@ def with_decoded_key(df: DataFrame, raw: str, out: str) -> DataFrame:
         .when(tc.isNull(), "key: invalid UTF-8")
         .when(vc.isNull(), "key: malformed JSON")
         .when(F.is_variant_null(vc) | scalar, None)
-        .otherwise(F.concat(F.lit("key: expected a string or number, got "), kc))
+        .otherwise(F.lit("key: not a JSON string or number"))
     )
     value = F.when(kc == "STRING", F.try_variant_get(vc, "$", "string")).when(
         kc.rlike(_NUMBER_TYPE), F.regexp_replace(tc, _JSON_SPACE_EDGES, "")
