@@ -90,8 +90,9 @@ def keyed_scan(
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Rows of one (key, chunk) meet in one task; the chunk bounds their number.
-    out = df.repartition(key, CHUNK)
+    # The window clusters rows by (key, chunk): one exchange, which Spark skips
+    # when the input is already clustered that way (as in a second scan).
+    out = df
     for c in sums:
         out = out.withColumn(f"_loc_cum_{c}", F.sum(c).over(run)).withColumn(f"_loc_tot_{c}", F.sum(c).over(every))
     for c in lasts:
