@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet table can be read at ``path`` (on any file system)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def append_new(df: DataFrame, path: str, identity: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``identity`` columns are not yet in the
     table at ``path`` (created on first write)."""
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*identity)
         df = df.join(stored, identity, "left_anti")
     writer = df.write.mode("append")
@@ -38,7 +41,7 @@ def append_new(df: DataFrame, path: str, identity: list[str], partition_by: list
 def append_versions(df: DataFrame, path: str, key: str = "key", version: str = "version") -> None:
     """Append the rows of ``df`` that are newer than the stored version of their key."""
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path).groupBy(key).agg(F.max(version).alias("_stored"))
         df = (
             df.join(stored, key, "left")

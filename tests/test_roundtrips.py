@@ -101,3 +101,34 @@ def test_reconciliation_matches_a_direct_count(spark, small_dir):
         extra = sum(1 for i in idx if not 1 <= i <= top)
         want[key] = (len(reqs), declared, top, received, top - received, extra)
     assert out == want
+
+
+def test_general_fold_merges_chunks_exactly(spark, small_dir):
+    from partgather.operators import fold, gather
+
+    msgs = read_messages(spark, small_dir)
+    spec = fold.standard_spec()
+    whole = {tuple(r) for r in fold.cogroup_fold(msgs, spec).collect()}
+    chunked = {tuple(r) for r in fold.cogroup_fold(msgs, spec, rows_per_chunk=97).collect()}
+    agg = gather.cogroup_streams(msgs).select("key", "completed_at", "n_parts", "payload_json")
+    assert whole == chunked == {tuple(r) for r in agg.collect()}
+
+
+def test_split_records_decode_back_and_spread(spark, small_dir):
+    records = split_jobs.split_requests_to_topics(spark, small_dir)
+    as_raw = records.select(
+        F.encode("record_key", "UTF-8").alias("key"),
+        F.encode("record_value", "UTF-8").alias("value"),
+        "topic",
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        "request_id",
+    )
+    back = decode.decode_records(as_raw).select("request_id", "decoded_key", "message_index", "to_complete_at", "outcome")
+    assert back.where("outcome != 'good'").count() == 0
+    expanded = {(r.request_id, r.key, r.message_index, r.to_complete_at) for r in split_jobs.expand_requests(spark, small_dir).collect()}
+    assert {(r.request_id, r.decoded_key, r.message_index, r.to_complete_at) for r in back.collect()} == expanded
+    total = records.count()
+    shares = [r["count"] / total for r in records.groupBy("topic").count().collect()]
+    assert len(shares) == 3 and all(0.30 <= s <= 0.37 for s in shares)
