@@ -49,6 +49,10 @@ def ingest_records(records: DataFrame, table_dir: str) -> dict:
     append_new(kept, f"{table_dir}/records", RECORD_IDENTITY, partition_by=["outcome"])
     counts = {k: int(v) for k, v in obs.get.items()}
     log.info("ingested records: %s", counts)
+    # One small row per run: the outcome counts, kept beside the table.
+    spark = records.sparkSession
+    report = spark.createDataFrame([counts]).withColumn("loaded_at", F.current_timestamp())
+    report.write.mode("append").parquet(f"{table_dir}/load_reports")
     return counts
 
 
