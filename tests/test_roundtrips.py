@@ -132,3 +132,13 @@ def test_split_records_decode_back_and_spread(spark, small_dir):
     total = records.count()
     shares = [r["count"] / total for r in records.groupBy("topic").count().collect()]
     assert len(shares) == 3 and all(0.30 <= s <= 0.37 for s in shares)
+
+
+def test_range_expansion_across_blocks(spark):
+    from partgather.operators.ranges import explode_range
+
+    # Made-up totals: none, negative, within one block and spanning several.
+    df = spark.createDataFrame([(1, 0), (2, -3), (3, 5), (4, 23), (5, None)], "id long, n int")
+    got = sorted((r.id, r.i) for r in explode_range(df, "n", "i", block=4).collect())
+    want = sorted([(3, i) for i in range(1, 6)] + [(4, i) for i in range(1, 24)])
+    assert got == want
