@@ -145,7 +145,9 @@ def stream_expire_state(spark: SparkSession, data_dir: str, retention_ms: int =
     """Standing fold with retention: a key restarts after an idle gap and is
     gone once idle for longer than the retention before the latest arrival."""
     out = _fold_job(spark, data_dir, "expire", "latest", retention_ms)
-    latest = latest_by(out, ["key"], "last_arrival_ms")
+    # Deletes announce expired generations; each is followed by the next
+    # generation's rows, which arrive later and so win below.
+    latest = latest_by(out, ["key"], "last_arrival_ms").where(F.col("op").isNull())
     newest = latest.select(F.max("last_arrival_ms")).scalar()
     return latest.where(F.col("last_arrival_ms") >= newest - F.lit(retention_ms)).select(
         "key", "start_seq", "completed_at", "n_parts"

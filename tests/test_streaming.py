@@ -83,3 +83,16 @@ def test_record_changelog_stream_equals_batch(spark, small_dir):
     )
     got = collections.Counter(tuple(r) for r in jobs.stream_completion_changelog(spark, small_dir).collect())
     assert got == want and sum(got.values()) > 0
+
+
+def test_expired_generation_emits_delete(spark):
+    # Made-up messages: key "a" is idle for longer than the retention of 3.
+    rows = [(1, "a", 1, 0, 1, 2), (2, "a", 1, 1, 2, 2), (3, "a", 1, 10, 1, 1), (4, "b", 1, 20, 1, 1)]
+    folder = scratch_path(spark, "stream-expiry-input")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
+    work = scratch_path(spark, "stream-expiry")
+    src = spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+    jobs.run_fold(jobs.normalise_messages(src), "changes", f"{work}/sink", f"{work}/ck", retention_ms=3)
+    changes = sorted((r.key, r.o1, r.op) for r in spark.read.parquet(f"{work}/sink").collect())
+    # "a" completes at seq 2, its generation expires before seq 3, which completes it again.
+    assert changes == [("a", 2, "upsert"), ("a", 3, "delete"), ("a", 3, "upsert"), ("b", 4, "upsert")]
