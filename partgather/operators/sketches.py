@@ -38,6 +38,7 @@ def heavy_keys(good: DataFrame, report_share: float = 0.0075) -> DataFrame:
     The default lies between the share every heavy key must reach (1%) and the
     share below which no key may be reported (0.5%).
     """
-    total = good.select(F.count(F.lit(1))).scalar()
     counts = good.groupBy("key").agg(F.count(F.lit(1)).cast("bigint").alias("est_records"))
+    # The total is summed from the counts, whose shuffle the subquery reuses.
+    total = counts.select(F.sum("est_records")).scalar()
     return counts.where(F.col("est_records") >= total * F.lit(report_share))

@@ -92,7 +92,9 @@ def top_keys_by_records(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     records. Ties go to the key that sorts first (byte order)."""
     good = good_records(spark, data_dir)
     counts = good.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
-    total = good.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-key counts, so the records are decoded once
+    # (the counts' shuffle is reused by the subquery).
+    total = counts.select(F.sum("n_records")).scalar()
     top = counts.orderBy(F.col("n_records").desc(), F.col("key").asc()).limit(k)
     ranked = top.select(
         F.row_number().over(_rank_window()).cast("int").alias("rank"),
