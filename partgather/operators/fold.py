@@ -42,8 +42,13 @@ class FoldSpec:
     merge: Callable[[Any, Any], Any] | None = None
 
 
-def _fold_frame(spec: FoldSpec, key: str, pdf: pd.DataFrame):
-    state = spec.init()
+_FRESH = object()
+
+
+def fold_frame(spec: FoldSpec, key: str, pdf: pd.DataFrame, start: Any = _FRESH):
+    """Fold one key's messages in ``seq`` order, from ``start`` (a state kept
+    from earlier messages) or from ``spec.init()``."""
+    state = spec.init() if start is _FRESH else start
     for row in pdf.sort_values("seq", kind="stable").itertuples(index=False):
         step = spec.steps.get(int(row.input), spec.steps.get(None))
         if step is None:
@@ -81,7 +86,7 @@ def cogroup_fold(
     if spec.merge is None:
         def whole(key_tuple, pdf):
             key = key_tuple[0]
-            return pd.DataFrame([spec.emit(key, _fold_frame(spec, key, pdf))], columns=schema.fieldNames())
+            return pd.DataFrame([spec.emit(key, fold_frame(spec, key, pdf))], columns=schema.fieldNames())
 
         out = tagged.groupBy("key").applyInPandas(whole, schema)
     else:
@@ -95,7 +100,7 @@ def cogroup_fold(
 
         def per_chunk(key_tuple, pdf):
             key, chunk = key_tuple
-            state = _fold_frame(spec, key, pdf)
+            state = fold_frame(spec, key, pdf)
             return pd.DataFrame({"key": [key], CHUNK: [int(chunk)], "state": [pickle.dumps(state)]})
 
         states = chunked.groupBy("key", CHUNK).applyInPandas(per_chunk, state_schema)

@@ -96,3 +96,25 @@ def test_expired_generation_emits_delete(spark):
     changes = sorted((r.key, r.o1, r.op) for r in spark.read.parquet(f"{work}/sink").collect())
     # "a" completes at seq 2, its generation expires before seq 3, which completes it again.
     assert changes == [("a", 2, "upsert"), ("a", 3, "delete"), ("a", 3, "upsert"), ("b", 4, "upsert")]
+
+
+def test_custom_fold_stream_equals_batch_fold(spark, small_dir):
+    from partgather.operators import fold
+    from partgather.streaming.custom_fold import fold_stream
+
+    parts, msgs = _seq_order_parts(spark, small_dir, 2)
+    folder = scratch_path(spark, "custom-fold-input")
+    work = scratch_path(spark, "custom-fold")
+    spec = fold.standard_spec()
+    for i, part in enumerate(parts):
+        # A new file lands, the standing fold resumes from its checkpoint and stops.
+        part.coalesce(1).write.parquet(f"{folder}/batch{i:02d}")
+        src = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/*")
+        q = fold_stream(src, spec).writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").start(
+            f"{work}/sink"
+        )
+        q.processAllAvailable()
+        q.stop()
+    latest = latest_by(spark.read.parquet(f"{work}/sink"), ["key"], "folded").drop("folded")
+    want = {tuple(r) for r in fold.cogroup_fold(msgs, spec).collect()}
+    assert {tuple(r) for r in latest.collect()} == want
