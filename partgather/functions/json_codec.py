@@ -121,12 +121,6 @@ def with_decoded_message(df: DataFrame, raw: str, out: str) -> DataFrame:
     return df.withColumn(out, decoded).drop(t, v, idx, tot)
 
 
-# One "name: STRING" entry of a payload's variant schema. Entries are removed
-# one match at a time; a single pattern repeating over the whole schema text
-# would recurse once per entry in the JVM's regex engine.
-_PAYLOAD_ENTRY = r"`?-?[0-9]+`?: STRING(, )?"
-
-
 def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
     """Add ``out`` decoded from a stored aggregate
     ``{"completedAt":c,"payload":{"i":"v",...}}`` in column ``raw``.
@@ -137,27 +131,34 @@ def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
     ARRAY<STRUCT<message_index INT, value STRING>>, state STRING, error
     STRING>``; a null value has state ``null`` (a delete).
     """
-    t, v, done, pk, ent = f"{out}__t", f"{out}__v", f"{out}__done", f"{out}__pk", f"{out}__ent"
+    t, v, done, pm = f"{out}__t", f"{out}__v", f"{out}__done", f"{out}__pm"
     df = df.withColumn(t, _text(F.col(raw)))
     df = df.withColumn(v, F.try_parse_json(F.col(t)))
     df = _with_int_field(df, v, "completedAt", done)
-    df = df.withColumn(pk, F.schema_of_variant(F.try_variant_get(F.col(v), "$.payload", "variant")))
-    payload_ok = F.regexp_replace(F.col(pk), _PAYLOAD_ENTRY, "") == F.lit("OBJECT<>")
-    # The variant sorts object fields; from_json keeps the stored order. It only
-    # runs on values whose payload already passed the checks above.
-    ordered = F.from_json(F.col(t), "payload MAP<STRING,STRING>")["payload"]
+    # The variant sorts object fields; from_json keeps the stored order, and
+    # VARIANT values tell a string from anything else entry by entry. It only
+    # runs on text that already parsed without repeated names.
+    payload = F.from_json(F.col(t), "payload MAP<STRING,VARIANT>")["payload"]
+    df = df.withColumn(pm, F.when(F.col(v).isNotNull(), payload))
+    rawc, tc, vc, dc, pc = F.col(raw), F.col(t), F.col(v), F.col(done), F.col(pm)
+    is_object = tc.rlike(r"^[ \t\n\r]*\{")
+    entry_ok = F.forall(
+        F.map_entries(pc),
+        lambda e: e["key"].rlike(r"^-?[0-9]+$")
+        & e["key"].try_cast("int").isNotNull()
+        & (F.schema_of_variant(e["value"]) == "STRING"),
+    )
     entries = F.transform(
-        F.map_entries(ordered),
-        lambda e: F.struct(e["key"].try_cast("int").alias("message_index"), e["value"].alias("value")),
+        F.map_entries(pc),
+        lambda e: F.struct(
+            e["key"].try_cast("int").alias("message_index"),
+            F.try_variant_get(e["value"], "$", "string").alias("value"),
+        ),
     )
-    df = df.withColumn(ent, F.when(F.col(v).isNotNull() & payload_ok, entries))
-    rawc, tc, vc, dc, ec = F.col(raw), F.col(t), F.col(v), F.col(done), F.col(ent)
-    is_object = tc.rlike(r"^[ \t\n\r]*\{")
-    keys_ok = F.forall(ec, lambda e: e["message_index"].isNotNull())
     state = (
         F.when(rawc.isNull(), "null")
         .when(tc.isNull() | vc.isNull() | F.is_variant_null(vc) | ~is_object, "bad")
-        .when(~dc["ok"] | ec.isNull() | ~keys_ok, "bad")
+        .when(~dc["ok"] | pc.isNull() | ~entry_ok, "bad")
         .otherwise("ok")
     )
     error = (
@@ -166,17 +167,17 @@ def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
         .when(vc.isNull(), "value: malformed JSON or repeated field name")
         .when(F.is_variant_null(vc) | ~is_object, "value: not a JSON object")
         .when(~dc["ok"], "value: completedAt is not an INT")
-        .when(ec.isNull(), "value: payload is not an object of strings")
-        .when(~keys_ok, "value: payload name is not an INT")
+        .when(pc.isNull(), "value: payload is not an object")
+        .when(~entry_ok, "value: payload entry is not an integer name with a string value")
     )
     ok = state == "ok"
     decoded = F.struct(
         F.when(ok, dc["value"]).alias("completed_at"),
-        F.when(ok, ec).alias("entries"),
+        F.when(ok, entries).alias("entries"),
         state.alias("state"),
         error.alias("error"),
     )
-    return df.withColumn(out, decoded).drop(t, v, done, pk, ent)
+    return df.withColumn(out, decoded).drop(t, v, done, pm)
 
 
 def encode_key(key: Column) -> Column:
