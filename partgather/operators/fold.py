@@ -72,6 +72,9 @@ def cogroup_fold(
     Returns one row per key built by ``spec.emit``, plus ``is_complete`` when
     ``predicate`` (a function of the result frame's columns) is given.
     """
+    from partgather.session import ship_to_workers
+
+    ship_to_workers((inputs if isinstance(inputs, DataFrame) else next(iter(inputs.values()))).sparkSession)
     if isinstance(inputs, DataFrame):
         tagged = inputs.where(F.col("key").isNotNull()).withColumn("input", F.col(input_col).cast("int"))
     else:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partgather.operators.fold import FoldSpec, fold_frame
+from partgather.session import ship_to_workers
 
 STATE = T.StructType([T.StructField("state", T.BinaryType()), T.StructField("folded", T.LongType())])
 
@@ -52,6 +53,7 @@ def fold_stream(messages: DataFrame, spec: FoldSpec, input_col: str = "source")
         row["folded"] = folded
         yield pd.DataFrame([row], columns=columns)
 
+    ship_to_workers(messages.sparkSession)
     tagged = (
         messages.where(F.col("key").isNotNull())
         .dropDuplicates(["seq"])

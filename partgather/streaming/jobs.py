@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partgather.functions.keys import utc_second_key
 from partgather.operators import decode, split
-from partgather.session import scratch_path
+from partgather.session import scratch_path, ship_to_workers
 from partgather.sources.sinks import latest_by
 from partgather.sources.tables import SCHEMAS
 from partgather.streaming.state_fold import OUTPUT_SCHEMA, STATE_SCHEMA, make_fold
@@ -86,6 +86,7 @@ def run_fold(
     """Fold a normalised stream per key into ``sink`` (parquet, append).
     Messages seen before, in this batch, an earlier one or before a restart,
     are dropped first by a deduplication on ``uid``."""
+    ship_to_workers(normalised.sparkSession)
     out = normalised.dropDuplicates(["uid"]).groupBy("key").applyInPandasWithState(
         make_fold(mode, retention_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
