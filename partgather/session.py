@@ -77,15 +77,17 @@ def ship_to_workers(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
     Jobs that run Python inside tasks (pandas folds, streaming state) send
-    functions that refer to this package; workers import it by name. Unless
-    the package is installed on every node, it is zipped once per application
-    and added with ``addPyFile``, which Spark distributes to the executors.
+    functions that refer to this package; workers import it by name. In local
+    mode the package is zipped once per application and added with
+    ``addPyFile``, so the workers find it wherever the driver was started. On
+    a cluster the package is deployed with the job (``spark-submit
+    --py-files`` or an installed wheel), and nothing is written here.
     """
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="partgather-pyfiles-"), "partgather.zip")
