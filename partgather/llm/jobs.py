@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import quality
+from partgather.llm import packing, quality
 from partgather.session import table_path
 
 
@@ -24,3 +24,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, table(spark, data_dir, "labels").where(id_fold(5) != 0))
     scored = docs.select("doc_id", (id_fold(5) == 0).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED).cast("int"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document's tokens in as few sequences of 2,048 tokens as possible."""
+    return packing.pack_documents(table(spark, data_dir, "documents"))
