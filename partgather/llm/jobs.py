@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import packing, quality
+from partgather.llm import language, packing, quality
 from partgather.session import table_path
 
 
@@ -29,3 +29,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in as few sequences of 2,048 tokens as possible."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.where(id_fold(4) != 2))
+    named = docs.select("doc_id", (id_fold(4) == 2).alias("held_out"), language.identify_language(model, F.col("text")).alias("found"))
+    return named.select("doc_id", "held_out", "found.*")
