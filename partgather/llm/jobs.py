@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import language, packing, quality
+from partgather.llm import language, packing, pages, quality
 from partgather.session import table_path
 
 
@@ -37,3 +37,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(id_fold(4) != 2))
     named = docs.select("doc_id", (id_fold(4) == 2).alias("held_out"), language.identify_language(model, F.col("text")).alias("found"))
     return named.select("doc_id", "held_out", "found.*")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = pages.extract_pages(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
