@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import language, packing, pages, quality
+from partgather.llm import exact, language, packing, pages, quality, secrets
 from partgather.session import table_path
 
 
@@ -43,3 +43,22 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = pages.extract_pages(table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, their positions, and a digest of these."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    written = F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = found.select("doc_id", *map(count, ("assign", "access", "hex")), F.array_join(written, ",").alias("spans"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans")
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have equal texts, and which one of them stays."""
+    found = exact.find_copies(table(spark, data_dir, "documents"))
+    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    return found.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
