@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import exact, language, packing, pages, quality, secrets
+from partgather.llm import exact, language, packing, pages, quality, secrets, simhash
 from partgather.session import table_path
 
 
@@ -62,3 +62,8 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = exact.find_copies(table(spark, data_dir, "documents"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     return found.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.find_near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
