@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import exact, language, packing, pages, quality, secrets, simhash
+from partgather.llm import exact, language, lines, packing, pages, quality, secrets, simhash
 from partgather.session import table_path
 
 
@@ -67,3 +67,9 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.find_near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and the numbers of those lines."""
+    deduped = lines.drop_repeated_lines(table(spark, data_dir, "documents"))
+    return deduped.select("doc_id", "text", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
