@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import exact, language, lines, packing, pages, quality, secrets, simhash
+from partgather.llm import decontaminate, exact, language, lines, packing, pages, quality, secrets, simhash
 from partgather.session import table_path
 
 
@@ -73,3 +73,8 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one, and the numbers of those lines."""
     deduped = lines.drop_repeated_lines(table(spark, data_dir, "documents"))
     return deduped.select("doc_id", "text", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, also with other numbers, names or units."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
