@@ -14,6 +14,7 @@ a window, or placeholders only, are too unspecific to match. Repeated rows of
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,22 +44,19 @@ def marked(text: Column) -> Column:
     return F.trim(F.lower(reduce(lambda t, rewrite: F.regexp_replace(t, *rewrite), REWRITES, F.coalesce(text, F.lit("")))))
 
 
-def windows(marked_text: Column, width: int) -> Column:
-    """Hash of every window of ``width`` template words; null for windows of placeholders only."""
-    template = F.split(F.regexp_replace(marked_text, rf"({MARKS})\S+", "$1"), " ")
-    open_window = rf"^(?:{MARKS} ?)+$"
+def template(marked_text: Column) -> Column:
+    """Words of a marked text without the values behind the marks."""
+    return F.split(F.regexp_replace(marked_text, rf"({MARKS})\S+", "$1"), " ")
 
-    def hashed(words: Column) -> Column:
-        starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1))).otherwise(F.array().cast("array<int>"))
 
-        def window(start: Column) -> Column:
-            own = F.slice(words, start, width)
-            placeholders_only = own[0].rlike(MARKS) & F.array_join(own, " ").rlike(open_window)
-            return F.when(~placeholders_only, F.xxhash64(own))
+def windows(words: Column, width: int, of_window: Callable[[Column], Column]) -> Column:
+    """``of_window`` for each run of ``width`` words, in order."""
 
-        return F.transform(starts, window)
+    def each(words: Column) -> Column:
+        starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1)))
+        return F.transform(starts, lambda start: of_window(F.slice(words, start, width)))
 
-    return F.transform(F.array(template), hashed)[0]  # the outer transform splits each text only once
+    return F.transform(F.array(words), each)[0]  # within the outer transform the words are computed only once
 
 
 def find_leaks(
@@ -73,12 +71,15 @@ def find_leaks(
     """``doc_id``, ``item_id`` and ``coverage``, the share of the item's windows that the document holds."""
     marked_docs = docs.select(F.col(id_col).alias("doc_id"), marked(F.col(text_col)).alias("marked"))
     marked_items = items.select(F.col(item_col).alias("item_id"), marked(F.col(text_col)).alias("item")).distinct()
-    item_windows = marked_items.select("item_id", "item", F.posexplode(windows(F.col("item"), width)).alias("item_at", "hash")).dropna(subset=["hash"])
+    item_windows = windows(template(F.col("item")), width, lambda words: F.struct(F.xxhash64(words).alias("hash"), F.array_join(words, "").alias("words")))
+    item_windows = marked_items.select("item_id", "item", F.posexplode(item_windows).alias("item_at", "window"))
+    item_windows = item_windows.select("item_id", "item", "item_at", "window.hash").where(~F.col("window.words").rlike(f"^{MARKS}+$"))
     totals = item_windows.groupBy("item_id", "item").agg(F.count("*").alias("total"))
     keys = item_windows.select("hash", "item_id", "item_at", F.xxhash64("item").alias("item_hash"))
     keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_WINDOWS else keys
 
-    held = marked_docs.select("doc_id", F.posexplode(windows(F.col("marked"), width)).alias("at", "hash")).join(keys, "hash")
+    doc_windows = F.posexplode(windows(template(F.col("marked")), width, F.xxhash64)).alias("at", "hash")
+    held = marked_docs.select("doc_id", doc_windows).join(keys, "hash")
     passages = held.groupBy("doc_id", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
     passages = passages.agg(F.collect_set("item_at").alias("places"))
     found = passages.groupBy("doc_id", "item_id", "item_hash").agg(F.collect_list(F.struct("shift", "places")).alias("passages"))
