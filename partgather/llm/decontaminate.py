@@ -98,8 +98,9 @@ def find_leaks(
         return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda pair: pair["item"])))
 
     open_items = F.col("item").rlike(MARKS)
-    checked = likely.where(open_items).join(marked_docs.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
-    checked = checked.withColumns({"item_words": F.split("item", " "), "doc_words": F.split("marked", " ")})
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    checked = likely.where(open_items).join(texts, F.col("doc_id").eqNullSafe(F.col("id")))
+    checked = checked.withColumns({"item_words": F.split("item", " "), "doc_words": F.split(marked(F.col("text")), " ")})
     checked = checked.withColumn("passages", F.filter("passages", consistent))
     leaks = likely.where(~open_items).select("doc_id", "item_id", coverage(F.col("passages")).alias("coverage"))
     leaks = leaks.union(checked.select("doc_id", "item_id", coverage(F.col("passages")).alias("coverage")).where(F.col("coverage") >= similarity))
