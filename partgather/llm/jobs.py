@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import decontaminate, exact, language, lines, packing, pages, quality, secrets, simhash
+from partgather.llm import decontaminate, exact, language, lines, packing, pages, quality, secrets, simhash, substrings
 from partgather.session import table_path
 
 
@@ -78,3 +78,9 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, also with other numbers, names or units."""
     return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the 100-byte strings that occurred before."""
+    left = substrings.drop_repeated_strings(table(spark, data_dir, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
