@@ -36,7 +36,7 @@ from partgather.session import checkpoint_root, ship_to_workers
 
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A tokenizer keeps no longer words and forgets all beyond so many, to bound a worker's memory.
-LONGEST_CACHED_WORD, MAX_CACHED_WORDS = 64, 400_000
+LONGEST_CACHED_WORD, MAX_CACHED_WORDS = 64, 1_000_000
 
 
 class WordTokens(dict):
