@@ -30,12 +30,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partgather.session import checkpoint_root, ship_to_workers
+from partgather.llm.text import stored
+from partgather.session import ship_to_workers
 
 BUCKET = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Texts are numbered in parts of so many bytes, to bound a worker's memory.
 PART = 1 << 20
+#: Up to so many runs to refine (24 bytes each) are broadcast to the texts; more are joined by a shuffle.
+MAX_BROADCAST_RUNS = 1_000_000
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,19 +153,20 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
     ``kept``, the bytes that are left. ``length`` is at least 32 bytes."""
     if length < BUCKET:
         raise ValueError(f"length must be at least {BUCKET}")
-    spark = docs.sparkSession
-    ship_to_workers(spark)
-    checkpoint_root(spark)
+    ship_to_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     run = f"anchor long, content long, id {docs.schema[id_col].dataType.simpleString()}, start long, n long"
     order = ["anchor", "content", "id", "start"]
 
     runs = texts.mapInPandas(lambda b: find_runs(b, length), run).repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = runs.mapInPandas(mark_runs, run + ", repeat boolean").checkpoint()
+    marks = stored(runs.mapInPandas(mark_runs, run + ", repeat boolean"), "marked-runs")
 
-    unsure = marks.where("not repeat").groupBy(F.col("id").alias("own")).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    refined = marks.where("not repeat")
+    few = refined.count() <= MAX_BROADCAST_RUNS
+    unsure = refined.groupBy(F.col("id").alias("own")).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    unsure = F.broadcast(unsure) if few else unsure
     unsure = texts.join(unsure, F.col("id").eqNullSafe(F.col("own"))).select("id", "text", "runs")
-    strings = unsure.mapInPandas(lambda b: number_strings(b, length), run.replace(", n long", "")).checkpoint()
+    strings = stored(unsure.mapInPandas(lambda b: number_strings(b, length), run.replace(", n long", "")), "numbered-strings")
     place = F.struct("id", "start")
     firsts = strings.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = strings.join(firsts, ["anchor", "content"]).where(place != F.col("first")).select("id", "start", F.lit(1).cast("long").alias("n"))
