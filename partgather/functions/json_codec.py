@@ -28,6 +28,22 @@ def _text(raw: Column) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
+def _with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the parsed JSON value of column ``text``, or null if the text is not exactly one value.
+
+    The parser stops after the first value, so anything behind it would pass. Text that is
+    one value, and only such text, parses both as the item of an array and as an object's field."""
+    item, field = f"{out}__item", f"{out}__field"
+    df = df.withColumns(
+        {
+            item: F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))),
+            field: F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}"))),
+        }
+    )
+    value = F.when(F.col(item).isNotNull(), F.try_variant_get(F.col(field), "$.v", "variant"))
+    return df.withColumn(out, value).drop(item, field)
+
+
 # Decoders work on a DataFrame and add helper columns in separate projections:
 # each parse then runs once per row, and the checks that follow read the
 # parsed value instead of parsing again.
@@ -39,7 +55,7 @@ def with_decoded_key(df: DataFrame, raw: str, out: str) -> DataFrame:
     (its text as written)."""
     t, v, kind = f"{out}__t", f"{out}__v", f"{out}__kind"
     df = df.withColumn(t, _text(F.col(raw)))
-    df = df.withColumn(v, F.try_parse_json(F.col(t)))
+    df = _with_parsed(df, t, v)
     df = df.withColumn(kind, F.schema_of_variant(F.col(v)))
     rawc, tc, vc, kc = F.col(raw), F.col(t), F.col(v), F.col(kind)
     scalar = (kc == "STRING") | kc.rlike(_NUMBER_TYPE)
@@ -90,7 +106,7 @@ def with_decoded_message(df: DataFrame, raw: str, out: str) -> DataFrame:
     repeated names make the record malformed."""
     t, v, idx, tot = f"{out}__t", f"{out}__v", f"{out}__idx", f"{out}__tot"
     df = df.withColumn(t, _text(F.col(raw)))
-    df = df.withColumn(v, F.try_parse_json(F.col(t)))
+    df = _with_parsed(df, t, v)
     df = _with_int_field(df, v, "messageIndex", idx)
     df = _with_int_field(df, v, "toCompleteAt", tot)
     rawc, tc, vc, ic, oc = F.col(raw), F.col(t), F.col(v), F.col(idx), F.col(tot)
@@ -133,7 +149,7 @@ def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:
     """
     t, v, done, pm = f"{out}__t", f"{out}__v", f"{out}__done", f"{out}__pm"
     df = df.withColumn(t, _text(F.col(raw)))
-    df = df.withColumn(v, F.try_parse_json(F.col(t)))
+    df = _with_parsed(df, t, v)
     df = _with_int_field(df, v, "completedAt", done)
     # The variant sorts object fields; from_json keeps the stored order, and
     # VARIANT values tell a string from anything else entry by entry. It only

@@ -84,6 +84,7 @@ def cogroup_fold(
             tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
         if tagged is None:
             raise ValueError("at least one input is required")
+    tagged = tagged.dropDuplicates(["key", "input", "seq"])  # copies of a message fold once
     schema = spec.schema
 
     if spec.merge is None:

@@ -11,7 +11,7 @@ over many tasks and combines copies map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_COLUMNS = ["seq", "key", "source", "arrival_ms", "message_index", "to_complete_at"]
@@ -77,6 +77,11 @@ def input_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def input_metrics(prefix: str) -> list[Column]:
+    """A row count for every input number; it is the digit that ends a topic's name."""
+    return [F.count(F.when(F.col("source") == s, 1)).alias(f"{prefix}{s}") for s in range(10)]
+
+
 def tap_inputs(messages: DataFrame, name: str = "tap_inputs"):
     """Attach per-input counters to ``messages`` without changing its rows.
 
@@ -87,10 +92,4 @@ def tap_inputs(messages: DataFrame, name: str = "tap_inputs"):
     from pyspark.sql import Observation
 
     obs = Observation(name)
-    # Row counts for the three inputs of the standard topology; other inputs
-    # are counted in the total.
-    sources = [1, 2, 3]
-    metrics = [F.count(F.lit(1)).alias("rows")] + [
-        F.count(F.when(F.col("source") == s, 1)).alias(f"rows_source_{s}") for s in sources
-    ]
-    return messages.observe(obs, *metrics), obs
+    return messages.observe(obs, F.count(F.lit(1)).alias("rows"), *input_metrics("rows_source_")), obs

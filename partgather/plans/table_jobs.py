@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partgather.operators import decode, fold, gather, running, sketches, store
 from partgather.session import scratch_path
-from partgather.sources.sinks import append_versions, read_latest
+from partgather.sources.sinks import append_versions, read_latest, table_exists
 from partgather.sources.tables import read_messages, read_store_records, read_topic_records
 
 
@@ -21,12 +21,19 @@ def update_aggregates_table(messages: DataFrame, path: str) -> None:
 
 
 def update_completed_table(messages: DataFrame, path: str) -> None:
-    """Apply the completion changes of ``messages`` to the completed table at
-    ``path``: every change is logged with its version, and readers keep a key
-    only while its latest change is an upsert."""
-    changes = running.completion_changelog(messages).select(
-        "key", "version", "op", "completed_at", "payload_json"
-    )
+    """Bring the completed table at ``path`` up to date with ``messages`` (the whole
+    input so far). Each key's current aggregate decides: complete keys get an upsert,
+    stored keys that are no longer complete a delete, also when a message that arrived
+    late but counts earlier has undone them."""
+    agg = gather.aggregates_from_parts(gather.part_states(messages, count_messages="distinct"))
+    complete = F.col("completed_at") == F.col("n_parts")
+    columns = ["key", "version", "op", "completed_at", "payload_json"]
+    changes = agg.where(complete).withColumn("op", F.lit("upsert")).select(columns)
+    if table_exists(messages.sparkSession, path):
+        stored = read_completed_table(messages.sparkSession, path).select("key")
+        undone = agg.where(~F.coalesce(complete, F.lit(False))).join(stored, "key", "left_semi")
+        undone = undone.withColumns({"op": F.lit("delete"), "payload_json": F.lit(None).cast("string")})
+        changes = changes.union(undone.select(columns))
     append_versions(changes, path)
 
 

@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a parquet table can be read at ``path`` (on any file system)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    """Whether there is anything at ``path`` (on any file system). A damaged table exists: reading it fails."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def append_new(df: DataFrame, path: str, identity: list[str], partition_by: list[str] | None = None) -> None:

@@ -1,7 +1,9 @@
 """Standing jobs. Each ``run_*`` function starts a streaming query over a
 source folder, and the job functions of ``(spark, data_dir)`` run one to
 completion (``availableNow``) into fresh folders under the checkpoint root
-and return the sink read back as a batch frame.
+and return the sink read back as a batch frame. A job that is given a ``work``
+folder keeps its sinks and checkpoint there and, called again with the same
+folder, resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -12,13 +14,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partgather.functions.keys import utc_second_key
 from partgather.operators import decode, split
+from partgather.operators.messages import input_metrics
 from partgather.session import scratch_path, ship_to_workers
 from partgather.sources.sinks import latest_by
 from partgather.sources.tables import SCHEMAS
 from partgather.streaming.state_fold import OUTPUT_SCHEMA, STATE_SCHEMA, make_fold
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def table_glob(data_dir: str, name: str) -> str:
     """Stream path of table ``name``: a glob matching its file or folder, since
@@ -65,11 +66,9 @@ def normalise_records(good: DataFrame) -> DataFrame:
     )
 
 
-def _await(query, timeout_s: int) -> None:
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
+def _await(query) -> None:
+    """Wait until the query has caught up with its source, however long that takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -81,7 +80,6 @@ def run_fold(
     checkpoint: str,
     retention_ms: int | None = None,
     available_now: bool = True,
-    timeout_s: int = DEFAULT_TIMEOUT_S,
 ):
     """Fold a normalised stream per key into ``sink`` (parquet, append).
     Messages seen before, in this batch, an earlier one or before a restart,
@@ -94,28 +92,28 @@ def run_fold(
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start(sink)
     if available_now:
-        _await(q, timeout_s)
+        _await(q)
     return q
 
 
-def _fold_job(spark, data_dir, name, mode, retention_ms=None):
-    work = scratch_path(spark, f"stream-{name}")
+def _fold_job(spark, data_dir, name, mode, work=None, retention_ms=None):
+    work = work or scratch_path(spark, f"stream-{name}")
     src = read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages")
     run_fold(normalise_messages(src), mode, f"{work}/sink", f"{work}/checkpoint", retention_ms)
     return spark.read.parquet(f"{work}/sink")
 
 
-def stream_running_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-message part count and total, each message folded exactly once."""
-    out = _fold_job(spark, data_dir, "running", "steps")
+    out = _fold_job(spark, data_dir, "running", "steps", work)
     return out.select(
         F.col("o1").alias("seq"), "key", "version", "completed_at", "n_parts", "is_complete"
     )
 
 
-def stream_materialize_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_materialize_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The aggregates table kept current by a standing fold; latest version per key."""
-    out = _fold_job(spark, data_dir, "aggregates", "latest")
+    out = _fold_job(spark, data_dir, "aggregates", "latest", work)
     return latest_by(out, ["key"], "version").select("key", "version", "completed_at", "n_parts", "payload_json")
 
 
@@ -124,15 +122,15 @@ def completed_from_changes(changes: DataFrame) -> DataFrame:
     return latest_by(changes, ["key"], "version").where(F.col("op") == "upsert")
 
 
-def stream_materialize_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_materialize_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The completed table kept current from upserts and deletes."""
-    out = _fold_job(spark, data_dir, "completed", "changes")
+    out = _fold_job(spark, data_dir, "completed", "changes", work)
     return completed_from_changes(out).select("key", "version", "completed_at", "payload_json")
 
 
-def stream_tap_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tap_output(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Every change of the completed table written to an audit sink, counted by kind."""
-    out = _fold_job(spark, data_dir, "audit", "changes")
+    out = _fold_job(spark, data_dir, "audit", "changes", work)
     per_key = out.groupBy("op", "key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("op").agg(
         F.sum("n").cast("bigint").alias("n_changes"), F.count(F.lit(1)).cast("bigint").alias("n_keys")
@@ -142,10 +140,10 @@ def stream_tap_output(spark: SparkSession, data_dir: str) -> DataFrame:
 THREE_DAYS_MS = 259_200_000
 
 
-def stream_expire_state(spark: SparkSession, data_dir: str, retention_ms: int = THREE_DAYS_MS) -> DataFrame:
+def stream_expire_state(spark: SparkSession, data_dir: str, retention_ms: int = THREE_DAYS_MS, work: str | None = None) -> DataFrame:
     """Standing fold with retention: a key restarts after an idle gap and is
     gone once idle for longer than the retention before the latest arrival."""
-    out = _fold_job(spark, data_dir, "expire", "latest", retention_ms)
+    out = _fold_job(spark, data_dir, "expire", "latest", work, retention_ms)
     # Deletes announce expired generations; each is followed by the next
     # generation's rows, which arrive later and so win below.
     latest = latest_by(out, ["key"], "last_arrival_ms").where(F.col("op").isNull())
@@ -160,9 +158,9 @@ def _decoded_record_stream(spark, data_dir):
     return decode.decode_records(src)
 
 
-def stream_completion_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_completion_changelog(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Upserts and deletes of the completed table as raw records stream in."""
-    work = scratch_path(spark, "stream-changelog")
+    work = work or scratch_path(spark, "stream-changelog")
     good = decode.good_messages(_decoded_record_stream(spark, data_dir))
     run_fold(normalise_records(good), "changes", f"{work}/sink", f"{work}/checkpoint")
     out = spark.read.parquet(f"{work}/sink")
@@ -178,7 +176,7 @@ def stream_completion_changelog(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def run_quarantine(decoded: DataFrame, good_sink: str, quarantine_sink: str, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S):
+def run_quarantine(decoded: DataFrame, good_sink: str, quarantine_sink: str, checkpoint: str):
     """Write good messages and rejected records of a decoded record stream to
     two sinks. Each micro-batch is written under its batch id with overwrite,
     so a batch replayed after a failure replaces its own output."""
@@ -191,13 +189,13 @@ def run_quarantine(decoded: DataFrame, good_sink: str, quarantine_sink: str, che
     q = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
-    _await(q, timeout_s)
+    _await(q)
 
 
-def stream_read_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_read_and_quarantine(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Decode input records as they stream in; good messages to one sink,
     rejected records to a quarantine sink. Returns the good-message sink."""
-    work = scratch_path(spark, "stream-ingest")
+    work = work or scratch_path(spark, "stream-ingest")
     topics = spark.read.schema(SCHEMAS["input_topics"]).parquet(f"{data_dir.rstrip('/')}/input_topics.parquet")
     inputs = topics.where(F.col("role") == "input").select("topic", F.col("source").cast("int").alias("source"))
     src = read_stream(spark, table_glob(data_dir, "topic_records"), "topic_records").join(inputs, "topic")
@@ -207,11 +205,11 @@ def stream_read_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_gather_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gather_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Read the input topics as streams, quarantine bad records, keep the
     aggregates table and the completed table current; returns the completed
     table after the stream has caught up."""
-    work = scratch_path(spark, "stream-gather")
+    work = work or scratch_path(spark, "stream-gather")
     run_quarantine(_decoded_record_stream(spark, data_dir), f"{work}/good", f"{work}/quarantine", f"{work}/ck-ingest")
     good = decode.good_messages(_decoded_record_stream(spark, data_dir))
     run_fold(normalise_records(good), "latest", f"{work}/aggregates", f"{work}/ck-aggregates")
@@ -219,18 +217,18 @@ def stream_gather_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed_from_changes(spark.read.parquet(f"{work}/changes")).select("key", "completed_at", "payload_json")
 
 
-def stream_tap_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tap_inputs(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Count messages per input as they stream past. Repeated messages, also
     across batches and restarts, count once (streaming deduplication on seq,
     whose state is spread by seq). Per-batch counts are job metrics."""
-    work = scratch_path(spark, "stream-tap")
+    work = work or scratch_path(spark, "stream-tap")
     src = read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages")
     seen = src.where(F.col("key").isNotNull()).dropDuplicates(["seq"]).select("source", "key", "seq")
-    seen = seen.observe("tap_inputs", *[F.count(F.when(F.col("source") == s, 1)).alias(f"source_{s}") for s in (1, 2, 3)])
+    seen = seen.observe("tap_inputs", *input_metrics("source_"))
     q = seen.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").trigger(
         availableNow=True
     ).start(f"{work}/audit")
-    _await(q, DEFAULT_TIMEOUT_S)
+    _await(q)
     audit = spark.read.parquet(f"{work}/audit")
     per_key = audit.groupBy("source", "key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("source").agg(
@@ -238,10 +236,10 @@ def stream_tap_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_split_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_split_requests(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """As requests arrive, split each distinct request once into routed part
     records published per input topic, with a receipt per request."""
-    work = scratch_path(spark, "stream-split")
+    work = work or scratch_path(spark, "stream-split")
     src = read_stream(spark, table_glob(data_dir, "part_requests"), "part_requests").dropDuplicates(["request_id"])
     receipts = src.select(
         "request_id",
@@ -262,7 +260,7 @@ def stream_split_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     q = receipts.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(
         availableNow=True
     ).start()
-    _await(q, DEFAULT_TIMEOUT_S)
+    _await(q)
     return spark.read.parquet(f"{work}/records").select(
         "request_id", "message_index", "topic", "record_key", "record_value"
     )
