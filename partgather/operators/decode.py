@@ -20,16 +20,19 @@ REJECTED = ("rejected_key", "rejected_value")
 DROPPED = ("dropped_key", "dropped_value")
 OUTCOMES = (GOOD,) + REJECTED + DROPPED
 
+FILE_SPLIT_BYTES = 128 << 20
+
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy decoding when the input
-    arrives in fewer partitions than the cluster has cores (for example one
-    large file with a single row group). Inputs with enough partitions, as at
-    scale, are left as they are."""
+    """Spread rows over all cores before CPU-heavy decoding when the input is too
+    small to give every core a full file split (for example one file with a
+    single row group). So at most one split per core is ever shuffled. The
+    optimizer's size estimate decides; nothing runs."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size < cores * FILE_SPLIT_BYTES:
         return df.repartition(cores)
     return df
 

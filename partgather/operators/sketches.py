@@ -2,10 +2,9 @@
 
 * Distinct keys per topic: HyperLogLog++ (``approx_count_distinct``), one
   small register array per topic and task, merged map-side.
-* Distinct parts per key: compressed bitmaps (``bitmap_construct_agg``).
-  A part number becomes one bit in a 4 KB block of 32768 numbers; blocks are
-  built map-side per (key, block) and only blocks are shuffled, so a key with
-  millions of parts never materialises a list of them. The count is exact.
+* Distinct parts per key: copies of a part collapse map-side and are spread by
+  (key, part), so a key with millions of parts never lies in one task and no
+  list of parts is held. The count is exact.
 * Heavy keys: counts per key are combined map-side; only keys above a
   threshold between the two required bounds are reported.
 """
@@ -25,11 +24,8 @@ def distinct_keys_per_topic(good: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def distinct_parts_per_key(good: DataFrame) -> DataFrame:
-    """``key, approx_parts``: distinct part numbers per key from bitmap blocks."""
-    blocks = good.groupBy("key", F.bitmap_bucket_number("message_index").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("message_index")).alias("bits")
-    )
-    return blocks.groupBy("key").agg(F.sum(F.bitmap_count("bits")).cast("bigint").alias("approx_parts"))
+    """``key, approx_parts``: distinct part numbers per key."""
+    return good.groupBy("key").agg(F.count_distinct("message_index").alias("approx_parts"))
 
 
 def heavy_keys(good: DataFrame, report_share: float = 0.0075) -> DataFrame:

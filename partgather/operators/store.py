@@ -60,6 +60,18 @@ def decode_stored_aggregates(store_records: DataFrame) -> DataFrame:
     )
 
 
+def aggregate_versions(store_records: DataFrame, recent: int) -> DataFrame:
+    """Backup records of the aggregates table as versions of their keys, deletes included.
+
+    ``place`` orders the versions of a key: by offset, then partition, then ``recent``, the
+    number of the backup they come from. Returns ``key, place, is_delete, completed_at,
+    n_parts, payload_json``."""
+    decoded = decode_stored_aggregates(store_records.where(F.col("topic") == AGGREGATE_STORE))
+    place = F.struct("offset", "partition", F.lit(recent).alias("recent")).alias("place")
+    versions = decoded.where(~F.col("rejected") & F.col("key").isNotNull())
+    return versions.select("key", place, "is_delete", "completed_at", "n_parts", "payload_json")
+
+
 def latest_store_state(decoded: DataFrame) -> DataFrame:
     """Current contents of the stored tables: per topic and key the record with
     the largest offset wins; a winning delete removes the key.

@@ -80,7 +80,7 @@ def approx_distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_parts_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct parts per key from compressed bitmaps, never a list of parts."""
+    """Distinct parts per key, without holding a list of them."""
     return sketches.distinct_parts_per_key(_good(spark, data_dir))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from partgather.operators import decode, gather, ingest, store
 from partgather.session import scratch_path
-from partgather.sources.sinks import append_versions, read_latest
-from partgather.sources.tables import read_input_topics, read_store_records, read_topic_records
+from partgather.sources.sinks import append_to_log, append_versions, compact_log, read_compacted, read_latest
+from partgather.sources.tables import read_input_topics, read_store_records, read_table, read_topic_records
 
 
 def read_keyed_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,32 @@ def restore_and_resume_aggregates(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(f"{work}/aggregates")
 
 
+def compact_aggregates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the backup of the aggregates table as a log of versions, replace it by the latest
+    version of each key, and return the keys that are left."""
+    log = scratch_path(spark, "aggregates-log")
+    for recent, name in enumerate(("store_records", "recent_store_records")):
+        append_to_log(store.aggregate_versions(read_table(spark, data_dir, name), recent), log)
+    compact_log(spark, log, "key", "place")
+    latest = read_compacted(spark, log).where(~F.col("is_delete"))
+    return latest.select("key", F.col("place.offset").alias("version"), "completed_at", "n_parts", "payload_json")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the input records, then decode the quarantined ones anew and merge those that are
+    good now; returns all stored messages."""
+    work, topics = scratch_path(spark, "replay"), read_input_topics(spark, data_dir)
+    records, quarantined = (
+        decode.read_keyed_streams(read_table(spark, data_dir, name), topics).drop("arrival_ms")
+        for name in ("topic_records", "quarantined_records")
+    )
+    ingest.ingest_records(records, work)
+    ingest.replay_quarantine(quarantined, work, f"{work}/quarantine")
+    return ingest.read_good(spark, work).select(
+        "topic", "partition", "offset", "key", "source", "arrival_ms", "message_index", "to_complete_at", "replayed"
+    )
+
+
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input records whose create time lags over an hour behind records
     appended before them to the same topic partition."""

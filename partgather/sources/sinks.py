@@ -60,3 +60,28 @@ def latest_by(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
     return agg.select("_row.*")
 
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest generation of the log at ``path``; files of older ones are not scanned."""
+    log = spark.read.parquet(path)
+    newest = log.agg(F.max("generation")).first()[0]
+    return log.where(F.col("generation") == F.lit(newest)).drop("generation")
+
+
+def compact_log(spark: SparkSession, path: str, key: str, version: str) -> None:
+    """Replace the log at ``path`` by one row per key, its latest version.
+
+    The log is kept in folders ``generation=<n>``. Compaction writes the next one, which
+    readers see once it is complete; a run that fails leaves the log as it was. Versions
+    appended later go into the newest generation (``append_to_log``)."""
+    newest = spark.read.parquet(path).agg(F.max("generation")).first()[0]
+    latest = latest_by(read_compacted(spark, path), [key], version)
+    latest.write.parquet(f"{path}/generation={(newest or 0) + 1}")
+
+
+def append_to_log(df: DataFrame, path: str) -> None:
+    """Append versions to the newest generation of the log at ``path`` (created on first write)."""
+    spark = df.sparkSession
+    newest = spark.read.parquet(path).agg(F.max("generation")).first()[0] if table_exists(spark, path) else None
+    df.write.mode("append").parquet(f"{path}/generation={newest or 0}")

@@ -31,6 +31,19 @@ RECORD_SCHEMA = T.StructType(
 # Raw backup record of a gatherer state table.
 STORE_RECORD_SCHEMA = T.StructType([f for f in RECORD_SCHEMA.fields if f.name != "headers"])
 
+# Raw input record that an earlier decoder refused.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("quarantined_at", T.TimestampType()),
+    ]
+)
+
 # Decoded message as a file source delivers it.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -67,6 +80,8 @@ TOPIC_SCHEMA = T.StructType(
 SCHEMAS = {
     "topic_records": RECORD_SCHEMA,
     "store_records": STORE_RECORD_SCHEMA,
+    "recent_store_records": STORE_RECORD_SCHEMA,
+    "quarantined_records": QUARANTINE_SCHEMA,
     "part_messages": MESSAGE_SCHEMA,
     "part_requests": REQUEST_SCHEMA,
     "input_topics": TOPIC_SCHEMA,

@@ -16,7 +16,7 @@ from partgather.functions.keys import utc_second_key
 from partgather.operators import decode, split
 from partgather.operators.messages import input_metrics
 from partgather.session import scratch_path, ship_to_workers
-from partgather.sources.sinks import latest_by
+from partgather.sources.sinks import append_versions, latest_by
 from partgather.sources.tables import SCHEMAS
 from partgather.streaming.state_fold import OUTPUT_SCHEMA, STATE_SCHEMA, make_fold
 
@@ -142,15 +142,17 @@ THREE_DAYS_MS = 259_200_000
 
 def stream_expire_state(spark: SparkSession, data_dir: str, retention_ms: int = THREE_DAYS_MS, work: str | None = None) -> DataFrame:
     """Standing fold with retention: a key restarts after an idle gap and is
-    gone once idle for longer than the retention before the latest arrival."""
-    out = _fold_job(spark, data_dir, "expire", "latest", work, retention_ms)
-    # Deletes announce expired generations; each is followed by the next
-    # generation's rows, which arrive later and so win below.
-    latest = latest_by(out, ["key"], "last_arrival_ms").where(F.col("op").isNull())
-    newest = latest.select(F.max("last_arrival_ms")).scalar()
-    return latest.where(F.col("last_arrival_ms") >= newest - F.lit(retention_ms)).select(
-        "key", "start_seq", "completed_at", "n_parts"
-    )
+    gone once idle for longer than the retention before the latest arrival.
+
+    Once the fold has caught up, every key that has gone idle gets one row in
+    ``<work>/expired``. Its state stays, so a message that arrives late still
+    continues the key and is never dropped."""
+    work = work or scratch_path(spark, "stream-expire")
+    folds = latest_by(_fold_job(spark, data_dir, "expire", "latest", work, retention_ms).where("op is null"), ["key"], "folded")
+    newest = folds.select(F.max("last_arrival_ms")).scalar()
+    live = F.col("last_arrival_ms") >= newest - F.lit(retention_ms)
+    append_versions(folds.where(~live).select("key", "folded", F.lit("delete").alias("op"), "last_arrival_ms"), f"{work}/expired", version="folded")
+    return folds.where(live).select("key", "start_seq", "completed_at", "n_parts")
 
 
 def _decoded_record_stream(spark, data_dir):

@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 from partgather.functions.json_codec import with_decoded_aggregate, with_decoded_key, with_decoded_message
 from partgather.operators.fold import FoldSpec, cogroup_fold
+from partgather.operators.ingest import ingest_records, read_good, replay_quarantine
+from partgather.operators.retention import expire_state
 from partgather.plans.table_jobs import read_completed_table, update_completed_table
+from partgather.sources.sinks import append_to_log, compact_log, read_compacted
 from partgather.streaming import jobs
 
 MESSAGE = '{"messageIndex":1,"toCompleteAt":3}'
@@ -69,3 +72,52 @@ def test_standing_job_resumes_in_its_work_folder(spark, tmp_path):
     messages(spark, [(1, 1, 2), (2, 2, 2)]).write.mode("append").parquet(f"{data}/part_messages.parquet")
     counts = jobs.stream_tap_inputs(spark, data, work=work).select(F.col("source"), "n_messages").collect()
     assert [tuple(r) for r in counts] == [(4, 2)]
+
+
+def test_expiry_follows_fold_order_when_clocks_disagree(spark, tmp_path):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    schema = "seq long, key string, source int, arrival_ms long, message_index int, to_complete_at int"
+    # "a" is live by its largest arrival, not its last one; "b" goes on with a lower clock; "c" is idle.
+    batches = [
+        [(1, "c", 1, 10, 1, 1), (2, "a", 1, 100, 1, 2), (3, "a", 1, 90, 2, 2), (4, "b", 1, 100, 1, 2)],
+        [(5, "b", 1, 95, 2, 2), (6, "d", 1, 104, 1, 1)],
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{data}/part_messages.parquet")
+        got = {tuple(r) for r in jobs.stream_expire_state(spark, data, retention_ms=10, work=work).collect()}
+        stored = spark.read.schema(schema).parquet(f"{data}/part_messages.parquet")
+        assert got == {tuple(r) for r in expire_state(stored, retention_ms=10).collect()}
+    assert {key for key, *_ in got} == {"a", "b", "d"}
+    assert [(r.key, r.op) for r in spark.read.parquet(f"{work}/expired").collect()] == [("c", "delete")]
+
+
+def test_compaction_keeps_the_latest_version(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def rows():
+        return sorted(tuple(r) for r in read_compacted(spark, log).collect())
+
+    append_to_log(spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "key string, version long"), log)
+    for _ in range(2):
+        compact_log(spark, log, "key", "version")
+        assert rows() == [("a", 2), ("b", 1)]
+    append_to_log(spark.createDataFrame([("b", 3)], "key string, version long"), log)
+    compact_log(spark, log, "key", "version")
+    assert rows() == [("a", 2), ("b", 3)]
+
+
+def test_replayed_records_join_the_messages_once(spark, tmp_path):
+    def records(rows):
+        rows = [("parts.in.1", 0, offset, b'"k"', value.encode()) for offset, value in rows]
+        frame = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+        return frame.withColumn("timestamp", F.timestamp_seconds(F.lit(1)))
+
+    table = str(tmp_path / "table")
+    ingest_records(records([(1, MESSAGE)]), table)
+    # Made-up quarantine: one record that is stored already, one good, one broken, one to drop.
+    quarantine = records([(1, MESSAGE), (2, MESSAGE), (2, MESSAGE), (3, "{"), (4, "null")])
+    for n in range(2):
+        left = str(tmp_path / f"left{n}")
+        replay_quarantine(quarantine, table, left)
+        assert sorted((r.offset, r.replayed) for r in read_good(spark, table).collect()) == [(1, False), (2, True)]
+        assert [(r.offset, bytes(r.value)) for r in spark.read.parquet(left).collect()] == [(3, b"{")]
