@@ -83,6 +83,32 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert kept[2]["text"] == "" and kept[3]["text"] is None and kept[4]["text"] == ""
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_a_changed_word_match_brute_force(spark):
+    texts = [sentence(i, n) for i, n in enumerate((8, 9, 10, 12, 14, 17, 20, 25, 30, 40, 50) * 2)]
+    for i, text in enumerate(texts[:]):
+        words = text.split()
+        words[i * 7 % len(words)] = "copper"
+        texts.append(" ".join(words))
+    first = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            longer = max(len(a), len(b))
+            if abs(len(a) - len(b)) <= 0.2 * longer and edit_distance(a, b) <= 0.2 * longer:
+                first[i] = min(first[i], first[j])
+    found = by_id(lines.find_repeated_lines(docs(spark, *texts)))
+    assert set(found) == {i for i, kept in enumerate(first) if i != kept}
+    assert len(found) >= 22
+
+
 def test_reparameterised_questions_must_use_values_consistently(spark):
     question = "Tom has {0} apples and {1} gives Bob {2} km of rope; how many apples does {1} have if {0} more arrive at noon?"
     items = spark.createDataFrame([(1, question.format(12, "Anna", 3)), (2, None), (3, "1 2 3 4 5 6")], "item_id long, text string")
