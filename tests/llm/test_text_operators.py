@@ -109,6 +109,13 @@ def test_lines_with_a_changed_word_match_brute_force(spark):
     assert len(found) >= 22
 
 
+def test_near_copies_are_found_among_many_lines_with_the_same_words(spark):
+    common = "all of the"
+    texts = [f"{common} {sentence(i, 12)}" for i in range(80)]
+    texts += [text + " x" for text in texts[40:]]
+    assert set(by_id(lines.find_repeated_lines(docs(spark, *texts)))) == set(range(80, 120))
+
+
 def test_reparameterised_questions_must_use_values_consistently(spark):
     question = "Tom has {0} apples and {1} gives Bob {2} km of rope; how many apples does {1} have if {0} more arrive at noon?"
     items = spark.createDataFrame([(1, question.format(12, "Anna", 3)), (2, None), (3, "1 2 3 4 5 6")], "item_id long, text string")
