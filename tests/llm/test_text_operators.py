@@ -116,6 +116,12 @@ def test_near_copies_are_found_among_many_lines_with_the_same_words(spark):
     assert set(by_id(lines.find_repeated_lines(docs(spark, *texts)))) == set(range(80, 120))
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    chinese = "我们每天早上沿着河边的小路走到山下的村庄去买新鲜的面包和牛奶"
+    texts = ["Read more here", "read more here!", chinese, chinese.replace("村庄", "城市") + "。", "Yes", "Yes"]
+    assert set(by_id(lines.find_repeated_lines(docs(spark, *texts)))) == {1, 3}
+
+
 def test_reparameterised_questions_must_use_values_consistently(spark):
     question = "Tom has {0} apples and {1} gives Bob {2} km of rope; how many apples does {1} have if {0} more arrive at noon?"
     items = spark.createDataFrame([(1, question.format(12, "Anna", 3)), (2, None), (3, "1 2 3 4 5 6")], "item_id long, text string")
