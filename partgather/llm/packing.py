@@ -19,6 +19,7 @@ documents are packed one by one; an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 import zlib
@@ -50,6 +51,10 @@ class WordTokens(dict):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.full_file, self.full, self.added = os.path.splitext(rank_file)[0] + ".json", None, []
+        if os.path.exists(self.full_file):
+            with open(self.full_file, encoding="utf-8") as full:
+                self.added = [token["content"] for token in json.load(full)["added_tokens"]]
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -63,8 +68,14 @@ class WordTokens(dict):
         return ids
 
     def document(self, text: str) -> bytes:
-        """Ids of a whole text. No token reaches over a space that follows a visible character,
+        """Ids of a whole text. Texts that hold an added token go to the full tokenizer. No other token reaches over a space that follows a visible character,
         so such texts are encoded word by word; texts with other spacing are encoded at once."""
+        if any(token in text for token in self.added):
+            if self.full is None:
+                from tokenizers import Tokenizer
+
+                self.full = Tokenizer.from_file(self.full_file)
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if re.search(r"^ |\s ", text):
             return self.encode(text)
         first, *words = text.split(" ")
@@ -169,6 +180,7 @@ def pack_documents(
 
     ``rank_file`` holds a byte-level BPE vocabulary as ranks and must be readable on every
     worker; by default it is ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names.
+    Added tokens such as ``<|endoftext|>`` are those of the tokenizer file beside it that ends in ``.json``.
     ``keep_ids`` adds the token ids themselves as ``ids``.
     """
     spark = docs.sparkSession

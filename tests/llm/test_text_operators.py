@@ -151,7 +151,7 @@ def test_packed_pieces_give_the_tokenizer_s_ids_back(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [sentence(i, 30 * i + 1) for i in range(12)] + [None, "", "a  b\n c's \t d", sentence(3, 91)]
+    texts = [sentence(i, 30 * i + 1) for i in range(12)] + [None, "", "a  b\n c's \t d", sentence(3, 91), "one <|endoftext|> two<|endoftext|>"]
     rows = packing.pack_documents(docs(spark, *texts), capacity=256, keep_ids=True).collect()
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
