@@ -1,6 +1,6 @@
 """Main text of web pages, from the container paths that a host's pages agree on.
 
-Every page is parsed once to find the container that holds most of its running
+Every page is parsed once to find the container that holds nearly all of its running
 text, and votes for that container's path: tags and classes from the body down,
 with digits generalised. Spark counts the votes of each host. Each page is then
 parsed again and the text under its host's winning path is returned. A page
@@ -51,6 +51,16 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+#: Share of a page's text that its main container holds at least.
+NEARLY_ALL = 0.9
+
+
+def outwards(path: str) -> list[str]:
+    """The path itself and those of all containers around it, the whole page last."""
+    parts = path.split(">")
+    return [">".join(parts[:n]) for n in range(len(parts), 0, -1)]
+
+
 class PageText:
     """The text outside noise elements, run by run, with its container path."""
 
@@ -59,6 +69,7 @@ class PageText:
         self.path, self.noisy, self.links = "", False, 0
         self.runs: list[tuple[str, str]] = []
         self.weights: Counter[str] = Counter()
+        self.in_title, self.titles = False, set()
         html, end = html or "", 0
         for tag in MARKUP.finditer(html):
             self.add(html[end : tag.start()])
@@ -77,6 +88,7 @@ class PageText:
         if tag in VOID:
             return
         self.links += tag == "a"
+        self.in_title |= tag == "h1"
         names = {k.lower(): x or y or z for k, x, y, z in NAMES.findall(attributes)} if "=" in attributes else {}
         noise = tag in NOISE_TAGS or tag not in ("html", "body") and any(map(NOISE_NAMES.search, names.values()))
         if noise or tag in CONTAINERS or tag == "p":
@@ -90,6 +102,7 @@ class PageText:
         if tag not in INLINE:
             self.runs.append((self.path, " "))
         self.links -= tag == "a" and self.links > 0
+        self.in_title &= tag != "h1"
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 return self.leave(i)
@@ -104,12 +117,29 @@ class PageText:
             self.runs.append((self.path, data))
             if not self.links:
                 self.weights[self.path] += len(data.strip())
+                if self.in_title and data.strip():
+                    self.titles.add(self.path)
+
+    def best_path(self) -> str | None:
+        """Path of the container that holds the main text; null if all text is links or noise.
 
-    def best_path(self) -> str:
-        """Path with most text that is no link, up to the article or main element around it."""
+        That is the article or main element around the longest text, or else the deepest container
+        with nearly all text that is no link, or one around it that adds text of its own or the title."""
         best = max(self.weights, key=lambda path: (self.weights[path], path), default="")
-        around = re.match(r".*?>(article|main)(\.[^>]*)?(?=>|$)", best)
-        return around[0] if around else best
+        if around := re.match(r".*?>(article|main)(\.[^>]*)?(?=>|$)", best):
+            return around[0]
+        below: Counter[str] = Counter()
+        for path, weight in self.weights.items():
+            for outer in outwards(path):
+                below[outer] += weight
+        if not below[""]:
+            return None
+        best = max((path for path in below if below[path] >= NEARLY_ALL * below[""]), key=lambda path: path.count(">"))
+        for outer in outwards(best):
+            if outer and not re.search(r">body[^>]*$", outer):
+                if self.weights[outer] or any(path.startswith(outer + ">") and not (path + ">").startswith(best + ">") for path in self.titles):
+                    best = outer
+        return best
 
     def text(self, path: str) -> str:
         """Text under ``path``: white space becomes one space, also between blocks."""
@@ -123,7 +153,7 @@ def voted_path(html: pd.Series) -> pd.Series:
 def main_text(html: pd.Series, path: pd.Series) -> pd.Series:
     def extract(h: str | None, agreed: str | None) -> str:
         page = PageText(h)
-        return (page.text(agreed) if agreed else "") or page.text(page.best_path())
+        return (page.text(agreed) if agreed is not None else "") or page.text(page.best_path() or "")
 
     return pd.Series([extract(h, p) for h, p in zip(html, path)], dtype=object)
 
@@ -133,6 +163,6 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     ship_to_workers(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:\w+:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    votes = rows.select("host", F.pandas_udf(voted_path, "string")("html").alias("path")).where("path != ''").groupBy("host", "path").count()
+    votes = rows.select("host", F.pandas_udf(voted_path, "string")("html").alias("path")).where("path is not null").groupBy("host", "path").count()
     agreed = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
     return rows.join(agreed, "host", "left").select("page_id", "url", F.pandas_udf(main_text, "string")("html", "path").alias("text"))

@@ -173,6 +173,18 @@ def test_hosts_agree_on_the_main_container(spark):
     assert texts == {1: "A & B onetwo three", 2: "A & B onetwo three", 3: "A & B onetwo three", 4: "", 5: "plain < text"}
 
 
+def test_nested_and_sibling_containers_are_kept_whole(spark):
+    long = "many words of a long story " * 20
+    bodies = {
+        1: f'<div class=post><h1>Title</h1><p>lead</p><div class=more>{long}</div></div>',
+        2: f'<div class=post><div class=top><h1>Title</h1></div><div class=more>{long}</div></div>',
+        3: f'<div class=post><div class=first>{long}</div><div class=second>{long}</div></div>',
+    }
+    rows = [(i, f"http://{i}.org", f"<html><body><div class=menu>Home</div>{b}<div class=legal>All rights</div></body></html>") for i, b in bodies.items()]
+    texts = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {1: f"Title lead {long}".strip(), 2: f"Title {long}".strip(), 3: f"{long}{long}".strip()}
+
+
 def test_language_is_told_on_unseen_texts(spark):
     german = "der fluss und die steine unter hellem morgen tragen sieben schwere kisten entlang der schmalen strasse".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=12)), "de" if i % 2 else "en") for i in range(60)]
