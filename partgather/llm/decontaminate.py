@@ -1,8 +1,9 @@
 """Benchmark decontamination that also catches re-parameterised questions.
 
 Texts are turned into templates: numbers, units after a number, and capitalised
-names inside a sentence become typed placeholders, all else lower-case words. A
-document holds a benchmark item if at least ``similarity`` of the item's
+names inside a sentence become typed placeholders, all else lower-case words. As
+names also start sentences and copies may change case, windows match as well if
+they agree with every capitalised word left open, or with none. A document holds a benchmark item if at least ``similarity`` of the item's
 windows of five template words occur in it. Where the item has placeholders,
 its values must also map to the document's values consistently: the same
 number, unit or name must be replaced by the same one throughout a passage.
@@ -22,17 +23,20 @@ from pyspark.sql import functions as F
 
 #: Marks before numbers, names and units; their values follow up to the next space.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+#: Mark before a capitalised word that may be a name or just start a sentence.
+INITIAL = "\ue003"
 MARKS = f"[{NUMBER}-{UNIT}]"
 UNITS = (
     "mm|cm|km|m|miles?|mi|feet|foot|ft|inch(?:es)?|yards?|mg|kg|g|grams?|pounds?|lbs?|tons?|ml|l|lit(?:er|re)s?|gallons?|seconds?|sec|s|"
     "minutes?|min|hours?|h|days?|weeks?|months?|years?|dollars?|euros?|cents?|usd|eur|percent|degrees?|volts?|v|watts?|w|kwh|mph|kph|hz"
 )
 REWRITES = (
-    (MARKS, " "),
+    (f"[{NUMBER}-{INITIAL}]", " "),
     (r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1"),
+    (rf"(?<![\p{{L}}\p{{N}}{NAME}])(\p{{Lu}}\p{{Ll}}+)", f"{INITIAL}$1"),
     (r"\d+(?:[.,]\d+)*", f" {NUMBER}$0 "),
     (rf"({NUMBER}\S+) {{1,2}}((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2"),
-    (rf"[^\p{{L}}\p{{N}}{NUMBER}-{UNIT}.,]+|[.,](?!\d)|(?<!\d)[.,]", " "),
+    (rf"[^\p{{L}}\p{{N}}{NUMBER}-{INITIAL}.,]+|[.,](?!\d)|(?<!\d)[.,]", " "),
     (r" {2,}", " "),
 )
 #: Item windows up to this number are broadcast to the documents; more are joined by a shuffle.
@@ -44,19 +48,23 @@ def marked(text: Column) -> Column:
     return F.trim(F.lower(reduce(lambda t, rewrite: F.regexp_replace(t, *rewrite), REWRITES, F.coalesce(text, F.lit("")))))
 
 
-def template(marked_text: Column) -> Column:
-    """Words of a marked text without the values behind the marks."""
-    return F.split(F.regexp_replace(marked_text, rf"({MARKS})\S+", "$1"), " ")
+def templates(marked_text: Column) -> Column:
+    """Words of a marked text without the values behind the marks: with names inside sentences
+    left open, with all capitalised words left open, and with none."""
+    inside = F.replace(marked_text, F.lit(INITIAL), F.lit(""))
+    every = F.replace(marked_text, F.lit(INITIAL), F.lit(NAME))
+    none = F.replace(inside, F.lit(NAME), F.lit(""))
+    return F.array(*[F.split(F.regexp_replace(text, rf"({MARKS})\S+", "$1"), " ") for text in (inside, every, none)])
 
 
-def windows(words: Column, width: int, of_window: Callable[[Column], Column]) -> Column:
-    """``of_window`` for each run of ``width`` words, in order."""
+def windows(templates: Column, width: int, of_window: Callable[[Column], Column]) -> Column:
+    """The distinct ``of_window`` of all templates for each run of ``width`` words, in order."""
 
-    def each(words: Column) -> Column:
-        starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1)))
-        return F.transform(starts, lambda start: of_window(F.slice(words, start, width)))
+    def each(templates: Column) -> Column:
+        starts = F.when(F.size(templates[0]) >= width, F.sequence(F.lit(1), F.size(templates[0]) - (width - 1)))
+        return F.transform(starts, lambda start: F.array_distinct(F.array(*[of_window(F.slice(templates[k], start, width)) for k in range(3)])))
 
-    return F.transform(F.array(words), each)[0]  # within the outer transform the words are computed only once
+    return F.transform(F.array(templates), each)[0]  # within the outer transform the words are computed only once
 
 
 def find_leaks(
@@ -71,15 +79,17 @@ def find_leaks(
     """``doc_id``, ``item_id`` and ``coverage``, the share of the item's windows that the document holds."""
     marked_docs = docs.select(F.col(id_col).alias("doc_id"), marked(F.col(text_col)).alias("marked"))
     marked_items = items.select(F.col(item_col).alias("item_id"), marked(F.col(text_col)).alias("item")).distinct()
-    item_windows = windows(template(F.col("item")), width, lambda words: F.struct(F.xxhash64(words).alias("hash"), F.array_join(words, "").alias("words")))
-    item_windows = marked_items.select("item_id", "item", F.posexplode(item_windows).alias("item_at", "window"))
-    item_windows = item_windows.select("item_id", "item", "item_at", "window.hash").where(~F.col("window.words").rlike(f"^{MARKS}+$"))
+    item_windows = windows(templates(F.col("item")), width, lambda words: F.struct(F.xxhash64(words).alias("hash"), F.array_join(words, "").alias("words")))
+    item_windows = marked_items.select("item_id", "item", F.posexplode(item_windows).alias("item_at", "forms"))
+    item_windows = item_windows.where(~F.col("forms")[0]["words"].rlike(f"^{MARKS}+$"))
     totals = item_windows.groupBy("item_id", "item").agg(F.count("*").alias("total"))
+    item_windows = item_windows.select("item_id", "item", "item_at", F.explode("forms").alias("window"))
+    item_windows = item_windows.select("item_id", "item", "item_at", "window.hash").where(~F.col("window.words").rlike(f"^{MARKS}+$"))
     keys = item_windows.select("hash", "item_id", "item_at", F.xxhash64("item").alias("item_hash"))
     keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_WINDOWS else keys
 
-    doc_windows = F.posexplode(windows(template(F.col("marked")), width, F.xxhash64)).alias("at", "hash")
-    held = marked_docs.select("doc_id", doc_windows).join(keys, "hash")
+    doc_windows = F.posexplode(windows(templates(F.col("marked")), width, F.xxhash64)).alias("at", "forms")
+    held = marked_docs.select("doc_id", doc_windows).select("doc_id", "at", F.explode("forms").alias("hash")).join(keys, "hash")
     passages = held.groupBy("doc_id", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
     passages = passages.agg(F.collect_set("item_at").alias("places"))
     found = passages.groupBy("doc_id", "item_id", "item_hash").agg(F.collect_list(F.struct("shift", "places")).alias("passages"))
@@ -94,7 +104,16 @@ def find_leaks(
         """Whether each value of the item stands for one value of the document throughout the passage."""
         words = F.array_distinct(F.flatten(F.transform(passage["places"], lambda at: F.sequence(at, at + (width - 1)))))
         pairs = F.transform(words, lambda at: F.struct(F.col("item_words")[at].alias("item"), F.get("doc_words", at + passage["shift"]).alias("doc")))
-        values = F.array_distinct(F.filter(pairs, lambda pair: pair["item"].rlike(MARKS)))
+        names = F.filter("item_words", lambda word: word.startswith(NAME))
+
+        def is_value(word: Column) -> Column:
+            return word.rlike(MARKS) | F.array_contains(names, F.replace(word, F.lit(INITIAL), F.lit(NAME)))
+
+        def bare(word: Column) -> Column:
+            return F.translate(word, NAME + INITIAL, "")
+
+        values = F.filter(pairs, lambda pair: is_value(pair["item"]))
+        values = F.array_distinct(F.transform(values, lambda pair: F.struct(bare(pair["item"]).alias("item"), bare(pair["doc"]).alias("doc"))))
         return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda pair: pair["item"])))
 
     open_items = F.col("item").rlike(MARKS)

@@ -130,6 +130,15 @@ def test_reparameterised_questions_must_use_values_consistently(spark):
     assert [(r["doc_id"], r["item_id"]) for r in leaks] == [(0, 1)]
 
 
+def test_names_at_sentence_starts_and_changed_case_are_matched(spark):
+    apples = "{0} has {2} apples. {0} gives {3} of them to {1}. How many apples does {0} have left?"
+    train = "A train leaves Boston at 9 and reaches Albany at 12, how fast did it go?"
+    items = spark.createDataFrame([(1, apples.format("Tom", "Anna", 12, 3)), (2, train)], "item_id long, text string")
+    texts = [apples.format("Maria", "Eva", 40, 7), train.upper(), train.lower(), apples.format("Maria", "Eva", 40, 7).replace("does Maria", "does Paul")]
+    leaks = decontaminate.find_leaks(docs(spark, *texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(0, 1), (1, 2), (2, 2)]
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(4)
     parts = ["".join(rng.choice("abc dé") for _ in range(n)) for n in (90, 110, 130, 170, 260, 700)] + ["xy" * 80, "z" * 300]
