@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.llm import decontaminate, exact, language, lines, packing, pages, quality, secrets, simhash, substrings
+from partgather.llm import (
+    decontaminate,
+    exact,
+    language,
+    lines,
+    nearest,
+    negatives,
+    packing,
+    pages,
+    phrases,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+)
 from partgather.session import table_path
 
 
@@ -84,3 +98,21 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without the 100-byte strings that occurred before."""
     left = substrings.drop_repeated_strings(table(spark, data_dir, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by inner product."""
+    rows = table(spark, data_dir, "embeddings")
+    return nearest.find_nearest(rows.where("vec_id % 50 = 0"), rows, k=5)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after every seventh label was moved on by one to stand for label noise."""
+    rows = table(spark, data_dir, "embeddings")
+    rows = rows.withColumn("label", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return negatives.mine_hard_negatives(rows.where("vec_id % 50 = 0"), rows)
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.find_collocations(table(spark, data_dir, "documents"))
