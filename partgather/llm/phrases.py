@@ -3,8 +3,9 @@
 Every word position yields one window: the word and the next three of its piece, padded
 at the piece's end. Only these longest windows are counted. One ROLLUP over their columns
 then sums them into the counts of all shorter phrases, so texts are not taken apart anew
-for each phrase length. Before it, windows are cut after their first word where their first
-two words are too rare together to begin any candidate; that leaves few different windows.
+for each phrase length. Windows are cut before the first two neighbours that are too rare
+together to be in any candidate, by a bitmap of fixed size that may let some rare ones
+through; that leaves few different windows to shuffle.
 
 Tasks count windows of numbers, not of words. Common words have small numbers from a list of
 fixed size, which every task gets; all others are numbered by a 64-bit hash. The number of a
@@ -34,6 +35,8 @@ LONGEST = 4
 COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 #: Words with small numbers: at most so many, of at most so many bytes each.
 COMMON, COMMON_BYTES = 1 << 18, 48
+#: Bits of the map of frequent pairs.
+PAIR_BITS = 1 << 27
 #: Bytes of text that a task takes apart at a time, whole texts at least.
 SLICE_BYTES = 1 << 24
 
@@ -86,48 +89,75 @@ def hashed_number() -> Column:
     return -F.shiftrightunsigned(F.xxhash64("lang", "word"), 1) - 1
 
 
-def count_windows(docs: DataFrame, common: pa.Table) -> DataFrame:
-    """``w1`` to ``w4`` and ``f``: windows by word numbers (0 past a piece's end) and how often a task met them."""
-
-    def numbers(lang: str, words: pa.Array) -> np.ndarray:
+def numbered_words(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For bounded runs of texts: each word's place in a list of different words, from 1, followed by
+    ``LONGEST`` zeros; a word past the end of another's piece counts as 0. Then these words' numbers."""
+    for lang, words, pieces in by_language(batches):
+        if not len(words):
+            continue
+        coded = words.dictionary_encode()
         own = common.filter(pc.equal(common["lang"], lang))
-        at = pc.index_in(words, own["word"].combine_chunks().cast(words.type))
-        known = own["number"].combine_chunks().take(at).fill_null(0).to_numpy(zero_copy_only=False).copy()
+        at = pc.index_in(coded.dictionary, own["word"].combine_chunks().cast(words.type))
+        number = own["number"].combine_chunks().take(at).fill_null(0).to_numpy(zero_copy_only=False).copy()
+        rest = np.flatnonzero(number == 0)
         seed = xxh64_intdigest(lang.encode(), 42)
-        rest = np.flatnonzero(known == 0)
-        hashes = (xxh64_intdigest(w.as_py(), seed) >> 1 for w in words.cast(pa.large_binary()).take(pa.array(rest)))
-        known[rest] = -np.fromiter(hashes, np.int64, len(rest)) - 1
-        return np.concatenate([[0], known])
+        hashes = (xxh64_intdigest(w.as_py(), seed) >> 1 for w in coded.dictionary.cast(pa.large_binary()).take(pa.array(rest)))
+        number[rest] = -np.fromiter(hashes, np.int64, len(rest)) - 1
+        places, n = np.append(coded.indices.to_numpy() + np.int64(1), np.zeros(LONGEST, np.int64)), len(words)
+        pieces = np.append(pieces, np.full(LONGEST, -1))
+        following = [np.where(pieces[:n] == pieces[k : n + k], places[k : n + k], 0) for k in range(LONGEST)]
+        yield np.stack(following), np.append(0, number)
+
+
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """32-bit hashes of pairs of word numbers."""
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
+    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.int64)
+
+
+def frequent_pairs(docs: DataFrame, common: pa.Table, min_count: int) -> np.ndarray:
+    """A bitmap of fixed size, by ``pair_hash``: set for every two neighbouring words that occur together
+    ``min_count`` times, and for some others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, pieces in by_language(batches):
-            if not len(words):
-                continue
-            coded = words.dictionary_encode()
-            own = np.concatenate([coded.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)])
-            pieces = np.concatenate([pieces, np.full(LONGEST, -1)])
-            n, size = len(words), len(coded.dictionary) + 1
-            w1, w2, w3, w4 = (np.where(pieces[:n] == pieces[k : n + k], own[k : n + k], 0) for k in range(LONGEST))
-            head, tail = w1 * size + w2, w3 * size + w4
-            order = np.lexsort((tail, head))
-            head, tail = head[order], tail[order]
-            first = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])]))
-            number = numbers(lang, coded.dictionary)
-            windows = [number[x[first]] for x in (head // size, head % size, tail // size, tail % size)]
-            yield pa.record_batch([*windows, np.diff(first, append=n)], [*COLUMNS, "f"])
+        for following, number in numbered_words(batches, common):
+            first, second = following[:2, following[1] > 0]
+            hashes, counts = np.unique(pair_hash(number[first], number[second]), return_counts=True)
+            yield pa.record_batch([hashes.astype(np.uint32).view(np.int32), counts.astype(np.int32)], ["hash", "f"])
 
-    return docs.mapInArrow(count, ", ".join(f"{c} long" for c in [*COLUMNS, "f"]))
+    often = docs.mapInArrow(count, "hash int, f int").groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+    place = F.pmod("hash", F.lit(PAIR_BITS))
+    words = often.groupBy(F.shiftright(place, 3).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place % 8)).alias("bits")).toArrow()
+    bitmap = np.zeros(PAIR_BITS // 8, np.uint8)
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
 
 
-def count_phrases(windows: DataFrame, min_count: int) -> DataFrame:
+def count_phrases(docs: DataFrame, common: pa.Table, min_count: int) -> DataFrame:
     """``phrase`` (an array of two to four word numbers) and ``f``, for those that occur ``min_count`` times."""
-    pairs = windows.where("w2 != 0").groupBy("w1", "w2").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    pairs = stored(pairs.select(F.monotonically_increasing_id().alias("pair"), "w1", "w2"), "frequent-pairs")
-    longest = windows.join(pairs, ["w1", "w2"]).groupBy("pair", "w3", "w4").agg(F.sum("f").alias("f"))
+    bitmap = frequent_pairs(docs, common, min_count)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for following, number in numbered_words(batches, common):
+            together = following[1] > 0
+            for k in range(1, LONGEST):
+                place = pair_hash(number[following[k - 1]], number[following[k]]) % PAIR_BITS
+                together = together & (following[k] > 0) & (bitmap[place >> 3] >> (place & 7) & 1 > 0)
+                following[k] *= together
+            w1, w2, w3, w4 = following[:, following[1] > 0]
+            head, tail = w1 * len(number) + w2, w3 * len(number) + w4
+            order = np.lexsort((tail, head))
+            head, tail = head[order], tail[order]
+            first = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0))
+            words = [number[x[first]] for pair in (head, tail) for x in np.divmod(pair, len(number))]
+            yield pa.record_batch([*words, np.diff(first, append=len(head))], [*COLUMNS, "f"])
+
+    windows = docs.mapInArrow(count, ", ".join(f"{c} long" for c in [*COLUMNS, "f"]))
+    windows = windows.groupBy(*COLUMNS).agg(F.sum("f").alias("f"))
     # summed over, a column is null; a window padded with 0 repeats a shorter phrase that has a row of its own
-    sums = longest.rollup("pair", "w3", "w4").agg(F.sum("f").alias("f"))
-    sums = sums.where((F.col("f") >= min_count) & F.coalesce(F.col("w3") != 0, F.lit(True)) & F.coalesce(F.col("w4") != 0, F.lit(True)))
-    return sums.join(pairs, "pair").select(F.array_compact(F.array(*COLUMNS)).alias("phrase"), "f")
+    sums = windows.rollup(*COLUMNS).agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) & F.col("w2").isNotNull())
+    phrase = F.array_compact(F.array(*COLUMNS)).alias("phrase")
+    return sums.select(phrase, "f").where(~F.array_contains("phrase", F.lit(0).cast("long")))
 
 
 def least_cut(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -168,7 +198,7 @@ def find_collocations(
     short = words.where((F.octet_length("word") <= COMMON_BYTES) & (F.octet_length("lang") <= COMMON_BYTES))
     common = short.orderBy(F.desc("f"), "lang", "word").limit(COMMON).select("lang", "word").toArrow()
     common = common.append_column("number", pa.array(np.arange(1, len(common) + 1)))
-    phrases = stored(count_phrases(stored(count_windows(docs, common), "windows"), min_count), "phrases")
+    phrases = stored(count_phrases(docs, common, min_count), "phrases")
 
     numbered = docs.sparkSession.createDataFrame(common, "lang string, word string, number long")
     words_left = words.where(F.col("f") >= min_count).join(numbered, ["lang", "word"], "left")
