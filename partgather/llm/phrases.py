@@ -36,9 +36,9 @@ COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 #: Words with small numbers: at most so many, of at most so many bytes each.
 COMMON, COMMON_BYTES = 1 << 18, 48
 #: Bits of the map of frequent pairs.
-PAIR_BITS = 1 << 27
+PAIR_BITS = 1 << 26
 #: Bytes of text that a task takes apart at a time, whole texts at least.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 21
 
 PIECE_END, BLANK = b"\n", b" "
 NORMAL = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\x0b\x0c\r\t", string.ascii_lowercase.encode() + PIECE_END * 9 + BLANK)
@@ -53,7 +53,7 @@ def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     starts, stops = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(stops - starts)])
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    return words, np.cumsum(ends)[starts]
+    return words, np.cumsum(ends, dtype=np.int32)[starts]
 
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -103,8 +103,8 @@ def numbered_words(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Itera
         seed = xxh64_intdigest(lang.encode(), 42)
         hashes = (xxh64_intdigest(w.as_py(), seed) >> 1 for w in coded.dictionary.cast(pa.large_binary()).take(pa.array(rest)))
         number[rest] = -np.fromiter(hashes, np.int64, len(rest)) - 1
-        places, n = np.append(coded.indices.to_numpy() + np.int64(1), np.zeros(LONGEST, np.int64)), len(words)
-        pieces = np.append(pieces, np.full(LONGEST, -1))
+        places, n = np.append(coded.indices.to_numpy() + np.int32(1), np.zeros(LONGEST, np.int32)), len(words)
+        pieces = np.append(pieces, np.full(LONGEST, -1, np.int32))
         following = [np.where(pieces[:n] == pieces[k : n + k], places[k : n + k], 0) for k in range(LONGEST)]
         yield np.stack(following), np.append(0, number)
 
@@ -144,7 +144,7 @@ def count_phrases(docs: DataFrame, common: pa.Table, min_count: int) -> DataFram
                 place = pair_hash(number[following[k - 1]], number[following[k]]) % PAIR_BITS
                 together = together & (following[k] > 0) & (bitmap[place >> 3] >> (place & 7) & 1 > 0)
                 following[k] *= together
-            w1, w2, w3, w4 = following[:, following[1] > 0]
+            w1, w2, w3, w4 = following[:, following[1] > 0].astype(np.int64)
             head, tail = w1 * len(number) + w2, w3 * len(number) + w4
             order = np.lexsort((tail, head))
             head, tail = head[order], tail[order]
