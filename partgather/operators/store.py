@@ -8,6 +8,8 @@ in one partition, so its latest record is the one with the largest offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,3 +166,29 @@ def resume_from_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         (total == n_parts).alias("is_complete"),
     )
 
+
+
+def latest_snapshots(store_records: list[DataFrame]) -> DataFrame:
+    """Newest backup of every key in the aggregates table, from backups given oldest first:
+    ``key, taken_at, entries``. Keys whose newest record is a delete have none."""
+    versions = [
+        decode_stored_aggregates(records.where(F.col("topic") == AGGREGATE_STORE)).select(
+            "key", F.struct("offset", "partition", F.lit(n).alias("backup")).alias("place"), "timestamp", "is_delete", "rejected", "entries"
+        )
+        for n, records in enumerate(store_records)
+    ]
+    valid = reduce(DataFrame.unionByName, versions).where(~F.col("rejected") & F.col("key").isNotNull())
+    return latest_by(valid, ["key"], "place").where(~F.col("is_delete")).select("key", F.col("timestamp").alias("taken_at"), "entries")
+
+
+def parts_lost_on_restore(snapshots: DataFrame, good: DataFrame) -> DataFrame:
+    """Parts that a gatherer restarted from ``snapshots`` would never see again: they arrived by the time of
+    their key's snapshot, but are not in it, and no later record repeats them.
+
+    Returns ``key, message_index, n_records, last_at``."""
+    arrived = good.groupBy("key", "message_index").agg(
+        F.count_distinct("topic", "partition", "offset").alias("n_records"), F.max("timestamp").alias("last_at")
+    )
+    early = arrived.join(snapshots.select("key", "taken_at"), "key").where("last_at <= taken_at")
+    kept = snapshots.select("key", F.explode("entries.message_index").alias("message_index"))
+    return early.join(kept, ["key", "message_index"], "left_anti").select("key", "message_index", "n_records", "last_at")

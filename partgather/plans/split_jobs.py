@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.operators import decode, gather, publish, split
+from partgather.operators import decode, gather, missing, publish, split
 from partgather.session import scratch_path
 from partgather.sources.tables import read_messages, read_requests, read_topic_records
 
@@ -61,6 +61,22 @@ def request_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return split.reconcile_deliveries(receipts, good)
 
 
+def resend_missing_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the part records that requests lost on the way once more, one folder per topic, so that
+    their keys complete. Keys that this cannot complete are listed beside them in ``unrepairable``."""
+    receipts = split.stamp_request_keys(read_requests(spark, data_dir))
+    good = decode.good_messages(decode.decode_records(read_topic_records(spark, data_dir)))
+    ranges, unrepairable = missing.repairable_gaps(receipts, good)
+    numbers = F.explode(F.sequence("first", "last")).alias("message_index")
+    parts = ranges.select("key", F.col("total").alias("to_complete_at"), numbers)
+    records = split.part_records(split.route_messages(parts, 3))
+    out = scratch_path(spark, "resend")
+    unrepairable.write.parquet(f"{out}/unrepairable")
+    records = records.select("key", "message_index", "topic", "record_key", "record_value")
+    records.write.partitionBy("topic").parquet(f"{out}/records")
+    return spark.read.schema(records.schema).parquet(f"{out}/records").select(records.columns)
+
+
 def split_then_gather_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the logged requests into routed messages and gather them again:
     every key with exactly one request must complete."""

@@ -4,10 +4,12 @@ the general fold."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgather.operators import decode, fold, gather, running, sketches, store
+from partgather.operators import decode, fold, gather, lasting, running, sketches, store
 from partgather.session import scratch_path
 from partgather.sources.sinks import append_versions, read_latest, table_exists
 from partgather.sources.tables import read_messages, read_store_records, read_topic_records
@@ -96,3 +98,21 @@ def cogroup_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold.cogroup_fold(
         msgs, fold.standard_spec(), predicate=lambda df: F.col("completed_at") == F.col("n_parts"), input_col="source"
     )
+
+
+def gather_in_daily_runs(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Gather the messages of each UTC day in a run of its own, earliest day first, and report what it changed.
+
+    Runs continue from the tables that earlier ones left in the folder ``work`` and read the messages of
+    their day only. Called again with the same folder, the job folds the days that have come since."""
+    work = work or scratch_path(spark, "daily-runs")
+    messages = read_messages(spark, data_dir).where(F.col("key").isNotNull())
+    day = F.expr("date_from_unix_date(cast(floor(arrival_ms / 86400000D) AS int))")
+    done = lasting.finished_runs(spark, work)
+    for date in sorted(row["day"] for row in messages.select(day.alias("day")).distinct().collect()):
+        if date.isoformat() not in done:
+            start = (date - datetime.date(1970, 1, 1)).days * 86_400_000
+            of_day = (F.col("arrival_ms") >= start) & (F.col("arrival_ms") < start + 86_400_000)
+            lasting.fold_run(messages.where(of_day), work, date.isoformat())
+    reports = lasting.read_reports(spark, work)
+    return reports.select(F.to_date("run").alias("run_date"), "n_messages", "n_keys", "n_completed", "n_undone", "completed_total")

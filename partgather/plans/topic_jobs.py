@@ -150,6 +150,12 @@ def compact_aggregates_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("key", F.col("place.offset").alias("version"), "completed_at", "n_parts", "payload_json")
 
 
+def parts_lost_on_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts that a gatherer restarted from its state backup would lose, checked against the input topics."""
+    backups = [read_table(spark, data_dir, name) for name in ("store_records", "recent_store_records")]
+    return store.parts_lost_on_restore(store.latest_snapshots(backups), good_records(spark, data_dir))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the input records, then decode the quarantined ones anew and merge those that are
     good now; returns all stored messages."""

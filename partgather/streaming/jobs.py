@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partgather.functions.keys import utc_second_key
-from partgather.operators import decode, split
+from partgather.operators import decode, lasting, split
 from partgather.operators.messages import input_metrics
 from partgather.session import scratch_path, ship_to_workers
 from partgather.sources.sinks import append_versions, latest_by
 from partgather.sources.tables import SCHEMAS
+from partgather.streaming import abandoned
 from partgather.streaming.state_fold import OUTPUT_SCHEMA, STATE_SCHEMA, make_fold
 
 
@@ -111,10 +112,29 @@ def stream_running_aggregates(spark: SparkSession, data_dir: str, work: str | No
     )
 
 
+def run_name(batch_id: int) -> str:
+    """Name of a micro-batch as a run; names sort in the order of the batches."""
+    return f"{batch_id:012d}"
+
+
+def run_lasting_fold(messages: DataFrame, root: str, checkpoint: str) -> None:
+    """Fold each micro-batch of new messages onto the tables under ``root``, one row per key and part.
+
+    No task holds a whole key. A batch repeated after a failure changes nothing."""
+    new = messages.dropDuplicates(["seq"]).writeStream.foreachBatch(lambda batch, n: lasting.fold_run(batch, root, run_name(n)))
+    _await(new.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _lasting_tables(spark: SparkSession, data_dir: str, work: str | None) -> str:
+    work = work or scratch_path(spark, "stream-tables")
+    run_lasting_fold(read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages"), f"{work}/tables", f"{work}/checkpoint")
+    return f"{work}/tables"
+
+
 def stream_materialize_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """The aggregates table kept current by a standing fold; latest version per key."""
-    out = _fold_job(spark, data_dir, "aggregates", "latest", work)
-    return latest_by(out, ["key"], "version").select("key", "version", "completed_at", "n_parts", "payload_json")
+    """The aggregates table kept current as messages stream in."""
+    aggregates = lasting.read_aggregates(spark, _lasting_tables(spark, data_dir, work))
+    return aggregates.select("key", "version", "completed_at", "n_parts", "payload_json")
 
 
 def completed_from_changes(changes: DataFrame) -> DataFrame:
@@ -123,9 +143,9 @@ def completed_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def stream_materialize_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """The completed table kept current from upserts and deletes."""
-    out = _fold_job(spark, data_dir, "completed", "changes", work)
-    return completed_from_changes(out).select("key", "version", "completed_at", "payload_json")
+    """The completed table kept current; keys that stop being complete leave it."""
+    completed = lasting.read_completed(spark, _lasting_tables(spark, data_dir, work))
+    return completed.select("key", "version", "completed_at", "payload_json")
 
 
 def stream_tap_output(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -208,15 +228,45 @@ def stream_read_and_quarantine(spark: SparkSession, data_dir: str, work: str | N
 
 
 def stream_gather_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Read the input topics as streams, quarantine bad records, keep the
-    aggregates table and the completed table current; returns the completed
-    table after the stream has caught up."""
+    """Read the input topics as a stream, quarantine bad records and keep the aggregates and the
+    completed table current; returns the completed table after the stream has caught up.
+
+    One query does all of it and decodes each record once. Its tables are under ``<work>/tables``."""
     work = work or scratch_path(spark, "stream-gather")
-    run_quarantine(_decoded_record_stream(spark, data_dir), f"{work}/good", f"{work}/quarantine", f"{work}/ck-ingest")
-    good = decode.good_messages(_decoded_record_stream(spark, data_dir))
-    run_fold(normalise_records(good), "latest", f"{work}/aggregates", f"{work}/ck-aggregates")
-    run_fold(normalise_records(good), "changes", f"{work}/changes", f"{work}/ck-changes")
-    return completed_from_changes(spark.read.parquet(f"{work}/changes")).select("key", "completed_at", "payload_json")
+    records = read_stream(spark, table_glob(data_dir, "topic_records"), "topic_records").dropDuplicates(["topic", "partition", "offset"])
+
+    def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode.decode_records(batch).persist()
+        good, rejected = decode.skip_malformed(decoded)
+        rejected.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+        lasting.fold_run(good, f"{work}/tables", run_name(batch_id))
+        decoded.unpersist()
+
+    _await(records.writeStream.foreachBatch(fold_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    return lasting.read_completed(spark, f"{work}/tables").select("key", "completed_at", "payload_json")
+
+
+def stream_abandoned_requests(
+    spark: SparkSession, data_dir: str, retention_ms: int = THREE_DAYS_MS, work: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Request keys that did not complete within the retention period, from the request log and the
+    input topics as streams. Late records withdraw or correct earlier reports."""
+    work = work or scratch_path(spark, "stream-abandoned")
+    requests, records = (
+        read_stream(spark, table_glob(data_dir, name), name, max_files).withColumn("is_request", F.lit(name == "part_requests"))
+        for name in ("part_requests", "topic_records")
+    )
+
+    def judge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        asked = batch.where("is_request").select(SCHEMAS["part_requests"].names)
+        arrived = batch.where("not is_request").select(SCHEMAS["topic_records"].names)
+        abandoned.judge_batch(asked, arrived, f"{work}/tables", run_name(batch_id), retention_ms)
+        batch.unpersist()
+
+    both = requests.unionByName(records, allowMissingColumns=True)
+    _await(both.writeStream.foreachBatch(judge_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    return abandoned.read_abandoned(spark, f"{work}/tables")
 
 
 def stream_tap_inputs(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
