@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -34,12 +35,30 @@ NOISE_TAGS = {
     "select", "style", "svg", "template", "textarea", "title",
 }
 #: Words in classes, ids and roles that mark menus, notices, adverts, reader comments and the like.
-NOISE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|"
+NOISE_WORD = re.compile(
+    r"(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?![a-z])",
-    re.IGNORECASE,
+    r"toolbar|widget)"
 )
+#: Those of them that topics are named for as well. With other words they count only if all of these name a place or shape.
+TOPICAL = {"banner", "comment", "header", "menu", "notice", "notices", "related", "search", "share", "sharing", "social"}
+PLACES = {
+    "area", "article", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "entry", "form", "icons", "inner", "items",
+    "left", "links", "list", "main", "media", "page", "panel", "post", "posts", "primary", "right", "section", "site", "top", "wrapper",
+}
+#: With one of these, a name tells what an element has or allows (no-sidebar, comments-open), not what it is.
+STATES = {"allowed", "closed", "disabled", "enabled", "has", "hide", "no", "non", "not", "off", "on", "open", "with", "without"}
+
+
+@lru_cache(1 << 16)
+def is_noise(names: str) -> bool:
+    """Whether one of these classes, ids or roles marks an element that is no main text."""
+    for name in names.lower().split():
+        words = re.findall(r"[a-z]+", name)
+        noise = {w for w in words if NOISE_WORD.fullmatch(w)}
+        if noise and STATES.isdisjoint(words) and (noise - TOPICAL or PLACES.issuperset(set(words) - noise)):
+            return True
+    return False
 
 
 #: A comment or declaration, an element whose content is no markup, or a tag with its attributes.
@@ -51,6 +70,8 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+#: Keys over which the pages of one host are spread.
+HOST_SHARES = 64
 #: Share of a page's text that its main container holds at least.
 NEARLY_ALL = 0.9
 
@@ -90,7 +111,7 @@ class PageText:
         self.links += tag == "a"
         self.in_title |= tag == "h1"
         names = {k.lower(): x or y or z for k, x, y, z in NAMES.findall(attributes)} if "=" in attributes else {}
-        noise = tag in NOISE_TAGS or tag not in ("html", "body") and any(map(NOISE_NAMES.search, names.values()))
+        noise = tag in NOISE_TAGS or tag not in ("html", "body") and any(map(is_noise, names.values()))
         if noise or tag in CONTAINERS or tag == "p":
             self.open.append((tag, self.path, self.noisy))
             self.noisy |= noise
@@ -165,4 +186,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     votes = rows.select("host", F.pandas_udf(voted_path, "string")("html").alias("path")).where("path is not null").groupBy("host", "path").count()
     agreed = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
-    return rows.join(agreed, "host", "left").select("page_id", "url", F.pandas_udf(main_text, "string")("html", "path").alias("text"))
+    # a host's path is copied to several keys, so that no task gets all pages of a large host
+    copies = agreed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(HOST_SHARES)).cast("int"))
+    return rows.join(copies, ["host", "share"], "left").select("page_id", "url", F.pandas_udf(main_text, "string")("html", "path").alias("text"))

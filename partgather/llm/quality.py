@@ -110,7 +110,7 @@ def fit_quality(
             yield pd.DataFrame({"label": b["label"], "statistics": list(text_statistics(b["text"]))})
 
     rows = texts.join(F.broadcast(chosen), "id").select("label", "text")
-    rows = rows.mapInPandas(measured, "label double, statistics array<double>").coalesce(MAX_SUMS).checkpoint()
+    rows = rows.mapInPandas(measured, "label double, statistics array<double>").repartition(MAX_SUMS).checkpoint()
 
     moments = partition_sums(rows, lambda x, y: np.concatenate([[len(y), y.sum()], x.sum(axis=0), (x**2).sum(axis=0)]))
     width = 6 + len(BYTE_CLASSES)

@@ -182,6 +182,28 @@ def test_hosts_agree_on_the_main_container(spark):
     assert texts == {1: "A & B onetwo three", 2: "A & B onetwo three", 3: "A & B onetwo three", 4: "", 5: "plain < text"}
 
 
+@pytest.mark.parametrize(
+    ("element", "kept"),
+    [
+        ('article class="post no-sidebar"', True),
+        ('div class="content with-sidebar"', True),
+        ('main id="comments-open"', True),
+        ('div class="market-share"', True),
+        ('div class="search-history social-science"', True),
+        ('div class="site-header"', False),
+        ('div class="post comments-list"', False),
+        ('div id="sidebar2"', False),
+        ('div class="share-buttons"', False),
+        ('article class="comment"', False),
+        ('section class="cookie-consent"', False),
+    ],
+)
+def test_names_that_mark_noise(element, kept):
+    tag = element.split()[0]
+    page = pages.PageText(f"<body><{element}><p>A long story of the river.</p></{tag}></body>")
+    assert page.text("") == ("A long story of the river." if kept else "")
+
+
 def test_nested_and_sibling_containers_are_kept_whole(spark):
     long = "many words of a long story " * 20
     bodies = {
