@@ -1,6 +1,6 @@
 """Run one named job and write its result as parquet.
 
-    python -m partgather JOB DATA_DIR OUTPUT [--master local[*]] [--list]
+    python -m partgather JOB DATA_DIR OUTPUT [--work FOLDER] [--master local[*]] [--list]
 
 JOB is the name of a job function in ``partgather.plans`` or
 ``partgather.streaming.jobs`` (for example ``filter_completed`` or
@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
+    parser.add_argument("--work", default=None, help="folder of the tables that the job keeps; named again, the job continues them")
     parser.add_argument("--master", default=None, help="Spark master; defaults to the submitting environment")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -56,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("JOB, DATA_DIR and OUTPUT are required")
+    job = find_job(args.job)
+    if args.work and "work" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables, so it takes no --work")
     from pyspark.sql import SparkSession
 
     from partgather.session import local_session
@@ -65,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         builder = SparkSession.builder.appName(f"partgather-{args.job}")
         spark = (builder.master(args.master) if args.master else builder).getOrCreate()
-    result = find_job(args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"work": args.work} if args.work else {}))
     result.write.mode("errorifexists").parquet(args.output)
     spark.stop()
     return 0

@@ -45,17 +45,17 @@ def read_completed_table(spark: SparkSession, path: str) -> DataFrame:
     return latest.where(F.col("op") == "upsert").select("key", "version", "completed_at", "payload_json")
 
 
-def materialize_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the table of every key's latest aggregate; returns it read back."""
-    path = scratch_path(spark, "aggregates")
+def materialize_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Keep the table of every key's latest aggregate in the folder ``work``; returns it read back."""
+    path = work or scratch_path(spark, "aggregates")
     update_aggregates_table(read_messages(spark, data_dir), path)
     return read_latest(spark, path).select("key", "version", "completed_at", "n_parts", "payload_json")
 
 
-def materialize_completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the table of keys that are complete now, applying upserts and
-    deletes from the changelog; returns it read back."""
-    path = scratch_path(spark, "completed")
+def materialize_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Keep the table of keys that are complete now in the folder ``work``, applying
+    upserts and deletes from the changelog; returns it read back."""
+    path = work or scratch_path(spark, "completed")
     update_completed_table(read_messages(spark, data_dir), path)
     return read_completed_table(spark, path)
 

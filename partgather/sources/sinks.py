@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partgather.sources.runs import partition_values
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at ``path`` (on any file system). A damaged table exists: reading it fails."""
@@ -62,26 +64,29 @@ def latest_by(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 
+def _generations(spark: SparkSession, path: str) -> list[int]:
+    """Generations of the log at ``path`` that were written to their end, in order."""
+    done = [g for g in partition_values(spark, path, "generation") if table_exists(spark, f"{path}/generation={g}/_SUCCESS")]
+    return sorted(map(int, done))
+
+
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest generation of the log at ``path``; files of older ones are not scanned."""
-    log = spark.read.parquet(path)
-    newest = log.agg(F.max("generation")).first()[0]
-    return log.where(F.col("generation") == F.lit(newest)).drop("generation")
+    return spark.read.parquet(f"{path}/generation={_generations(spark, path)[-1]}")
 
 
 def compact_log(spark: SparkSession, path: str, key: str, version: str) -> None:
     """Replace the log at ``path`` by one row per key, its latest version.
 
-    The log is kept in folders ``generation=<n>``. Compaction writes the next one, which
-    readers see once it is complete; a run that fails leaves the log as it was. Versions
-    appended later go into the newest generation (``append_to_log``)."""
-    newest = spark.read.parquet(path).agg(F.max("generation")).first()[0]
+    The log is kept in folders ``generation=<n>``. Compaction writes the next one, which counts
+    only once Spark has marked it as finished; a run that fails leaves the log as it was. Versions
+    appended later go into the newest generation (``append_to_log``). Older ones stay on disk."""
     latest = latest_by(read_compacted(spark, path), [key], version)
-    latest.write.parquet(f"{path}/generation={(newest or 0) + 1}")
+    taken = max(map(int, partition_values(spark, path, "generation")))
+    latest.write.parquet(f"{path}/generation={taken + 1}")
 
 
 def append_to_log(df: DataFrame, path: str) -> None:
     """Append versions to the newest generation of the log at ``path`` (created on first write)."""
-    spark = df.sparkSession
-    newest = spark.read.parquet(path).agg(F.max("generation")).first()[0] if table_exists(spark, path) else None
-    df.write.mode("append").parquet(f"{path}/generation={newest or 0}")
+    newest = (_generations(df.sparkSession, path) or [0])[-1]
+    df.write.mode("append").parquet(f"{path}/generation={newest}")

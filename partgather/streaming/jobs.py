@@ -8,14 +8,18 @@ folder, resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partgather.functions.keys import utc_second_key
-from partgather.operators import decode, lasting, split
+from partgather.operators import decode, lasting, running, split
 from partgather.operators.messages import input_metrics
 from partgather.session import scratch_path, ship_to_workers
+from partgather.sources.runs import finished_runs
 from partgather.sources.sinks import append_versions, latest_by
 from partgather.sources.tables import SCHEMAS
 from partgather.streaming import abandoned
@@ -51,22 +55,6 @@ def normalise_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def normalise_records(good: DataFrame) -> DataFrame:
-    """Good decoded records in the fold's input shape, ordered by (timestamp,
-    topic, partition, offset)."""
-    return good.select(
-        "key",
-        F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("uid"),
-        F.unix_micros("timestamp").alias("o1"),
-        F.col("topic").alias("o2"),
-        F.col("partition").cast("bigint").alias("o3"),
-        F.col("offset").alias("o4"),
-        "arrival_ms",
-        "message_index",
-        "to_complete_at",
-    )
-
-
 def _await(query) -> None:
     """Wait until the query has caught up with its source, however long that takes."""
     query.awaitTermination()
@@ -104,14 +92,6 @@ def _fold_job(spark, data_dir, name, mode, work=None, retention_ms=None):
     return spark.read.parquet(f"{work}/sink")
 
 
-def stream_running_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per-message part count and total, each message folded exactly once."""
-    out = _fold_job(spark, data_dir, "running", "steps", work)
-    return out.select(
-        F.col("o1").alias("seq"), "key", "version", "completed_at", "n_parts", "is_complete"
-    )
-
-
 def run_name(batch_id: int) -> str:
     """Name of a micro-batch as a run; names sort in the order of the batches."""
     return f"{batch_id:012d}"
@@ -125,6 +105,30 @@ def run_lasting_fold(messages: DataFrame, root: str, checkpoint: str) -> None:
     _await(new.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def run_steps(messages: DataFrame, steps: Callable[[DataFrame], DataFrame], work: str) -> DataFrame:
+    """Write ``steps`` of each micro-batch, continued from what earlier ones have folded, and return all of them.
+
+    A batch that is repeated after a failure replaces its own output."""
+
+    def step_batch(batch: DataFrame, batch_id: int) -> None:
+        if run_name(batch_id) in finished_runs(batch.sparkSession, f"{work}/tables"):
+            return
+        batch = batch.where(F.col("key").isNotNull()).persist()
+        lasting.continue_steps(batch, f"{work}/tables", steps).write.mode("overwrite").parquet(f"{work}/steps/batch={batch_id}")
+        lasting.fold_run(batch, f"{work}/tables", run_name(batch_id))
+        batch.unpersist()
+
+    _await(messages.writeStream.foreachBatch(step_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    return messages.sparkSession.read.parquet(f"{work}/steps")
+
+
+def stream_running_aggregates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Per-message part count and total, each message folded exactly once."""
+    messages = read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages").dropDuplicates(["seq"])
+    found = run_steps(messages, running.running_aggregates, work or scratch_path(spark, "stream-running"))
+    return found.select("seq", "key", "version", "completed_at", "n_parts", "is_complete")
+
+
 def _lasting_tables(spark: SparkSession, data_dir: str, work: str | None) -> str:
     work = work or scratch_path(spark, "stream-tables")
     run_lasting_fold(read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages"), f"{work}/tables", f"{work}/checkpoint")
@@ -137,11 +141,6 @@ def stream_materialize_aggregates(spark: SparkSession, data_dir: str, work: str
     return aggregates.select("key", "version", "completed_at", "n_parts", "payload_json")
 
 
-def completed_from_changes(changes: DataFrame) -> DataFrame:
-    """Apply a change log: per key the latest change decides; deletes remove."""
-    return latest_by(changes, ["key"], "version").where(F.col("op") == "upsert")
-
-
 def stream_materialize_completed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The completed table kept current; keys that stop being complete leave it."""
     completed = lasting.read_completed(spark, _lasting_tables(spark, data_dir, work))
@@ -150,11 +149,9 @@ def stream_materialize_completed(spark: SparkSession, data_dir: str, work: str |
 
 def stream_tap_output(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Every change of the completed table written to an audit sink, counted by kind."""
-    out = _fold_job(spark, data_dir, "audit", "changes", work)
-    per_key = out.groupBy("op", "key").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.groupBy("op").agg(
-        F.sum("n").cast("bigint").alias("n_changes"), F.count(F.lit(1)).cast("bigint").alias("n_keys")
-    )
+    messages = read_stream(spark, table_glob(data_dir, "part_messages"), "part_messages").dropDuplicates(["seq"])
+    changes = partial(running.completion_changelog, with_payload=False)
+    return running.change_counts(run_steps(messages, changes, work or scratch_path(spark, "stream-audit")))
 
 
 THREE_DAYS_MS = 259_200_000
@@ -175,27 +172,12 @@ def stream_expire_state(spark: SparkSession, data_dir: str, retention_ms: int =
     return folds.where(live).select("key", "start_seq", "completed_at", "n_parts")
 
 
-def _decoded_record_stream(spark, data_dir):
-    src = read_stream(spark, table_glob(data_dir, "topic_records"), "topic_records")
-    return decode.decode_records(src)
-
-
 def stream_completion_changelog(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Upserts and deletes of the completed table as raw records stream in."""
-    work = work or scratch_path(spark, "stream-changelog")
-    good = decode.good_messages(_decoded_record_stream(spark, data_dir))
-    run_fold(normalise_records(good), "changes", f"{work}/sink", f"{work}/checkpoint")
-    out = spark.read.parquet(f"{work}/sink")
-    return out.select(
-        F.col("o2").alias("topic"),
-        F.col("o3").cast("int").alias("partition"),
-        F.col("o4").alias("offset"),
-        "key",
-        "version",
-        "op",
-        "completed_at",
-        "payload_json",
-    )
+    records = read_stream(spark, table_glob(data_dir, "topic_records"), "topic_records").dropDuplicates(["topic", "partition", "offset"])
+    good = decode.good_messages(decode.decode_records(records))
+    changes = run_steps(good, running.completion_changelog, work or scratch_path(spark, "stream-changelog"))
+    return changes.select("seq.topic", "seq.partition", "seq.offset", "key", "version", "op", "completed_at", "payload_json")
 
 
 def run_quarantine(decoded: DataFrame, good_sink: str, quarantine_sink: str, checkpoint: str):

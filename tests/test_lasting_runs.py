@@ -6,10 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from partgather.operators import lasting
 from partgather.plans.table_jobs import gather_in_daily_runs
 from partgather.sources.sinks import table_exists
+from partgather.sources.tables import read_table
+from partgather.streaming import jobs
 from tests.helpers import bag
 
 SCHEMA = "seq long, key string, source int, arrival_ms long, message_index int, to_complete_at int"
@@ -93,3 +96,18 @@ def test_daily_runs_go_on_with_new_days_only(spark, tmp_path):
         found = gather_in_daily_runs(spark, str(tmp_path / name), work)
     expected, _ = plain_fold(rows, lambda r: r[3] // DAY)
     assert sorted(((r[0].toordinal() - 719163, *r[1:]) for r in found.collect())) == expected
+
+
+@pytest.mark.parametrize("records", [False, True])
+def test_steps_of_streams_go_on_after_restarts(spark, small_dir, tmp_path, records):
+    """Batches that arrive in order, with a restart after each, give the steps of all messages at once."""
+    name, order = ("topic_records", "timestamp") if records else ("part_messages", "seq")
+    job = jobs.stream_completion_changelog if records else jobs.stream_running_aggregates
+    whole, data = read_table(spark, small_dir, name), tmp_path / "data"
+    number = F.col(order).cast("double")
+    cuts = whole.select(number.alias("at")).approxQuantile("at", [0.2, 0.7], 0)
+    for low, high in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
+        piece = whole.where((number > low) & (number <= high))
+        piece.coalesce(1).write.mode("append").parquet(str(data / f"{name}.parquet"))
+        found = job(spark, str(data), work=str(tmp_path / "work"))
+    assert found.inputFiles() and bag(found.collect()) == bag(job(spark, small_dir).collect())

@@ -64,7 +64,7 @@ def test_completed_table_applies_deletes(spark, small_dir):
     src = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
     jobs.run_fold(jobs.normalise_messages(src), "changes", f"{work}/sink", f"{work}/ck")
     changes = spark.read.parquet(f"{work}/sink")
-    table = {r.key for r in jobs.completed_from_changes(changes).collect()}
+    table = {r.key for r in latest_by(changes, ["key"], "version").where("op = 'upsert'").collect()}
     last = latest_by(running.completion_changelog(msgs), ["key"], "seq")
     want = {r.key for r in last.where("op = 'upsert'").collect()}
     assert table == want
