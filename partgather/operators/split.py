@@ -127,3 +127,32 @@ def reconcile_deliveries(receipts: DataFrame, good: DataFrame) -> DataFrame:
         (F.col("max_declared") - F.col("received")).cast("int").alias("missing"),
         "extra_records",
     )
+
+
+def record_summary(good: DataFrame) -> DataFrame:
+    """Decoded records reduced to ``key, message_index, to_complete_at, first_at, last_seq``."""
+    return good.groupBy("key", "message_index", "to_complete_at").agg(F.min("timestamp").alias("first_at"), F.max("seq").alias("last_seq"))
+
+
+def request_outcomes(receipts: DataFrame, records: DataFrame) -> DataFrame:
+    """What became of each request: ``request_id, key, to_complete_at, n_parts, outcome, last_part_at, released``.
+
+    ``records`` is a :func:`record_summary`. A request owns the records with its key and total and a part number
+    in range, so requests that share a key only share records if their totals agree. ``released`` tells
+    whether the gatherer, which merges them by key, holds the key as complete."""
+    own = records.where(F.col("message_index").between(1, F.col("to_complete_at"))).groupBy("key", "to_complete_at")
+    own = own.agg(F.count(F.lit(1)).cast("int").alias("n_parts"), F.max("first_at").alias("last_part_at"))
+    parts = records.groupBy("key", "message_index").agg(F.max(F.struct("last_seq", "to_complete_at")).alias("last"))
+    gathered = parts.groupBy("key").agg((F.max("last")["to_complete_at"] == F.count(F.lit(1))).alias("released"))
+    found = receipts.join(own, ["key", "to_complete_at"], "left").join(gathered, "key", "left")
+    n_parts, total = F.coalesce("n_parts", F.lit(0)), F.col("to_complete_at")
+    outcome = F.when(total <= 0, "empty").when(n_parts == total, "complete").otherwise("short")
+    return found.select(
+        "request_id",
+        "key",
+        "to_complete_at",
+        n_parts.alias("n_parts"),
+        outcome.alias("outcome"),
+        F.when(outcome == "complete", F.col("last_part_at")).alias("last_part_at"),
+        F.coalesce("released", F.lit(False)).alias("released"),
+    )

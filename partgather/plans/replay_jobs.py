@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partgather.functions.keys import hour_start
-from partgather.operators import retention, running
+from partgather.operators import history, retention, running
+from partgather.session import scratch_path
 from partgather.sources.tables import read_messages
 
 
@@ -85,3 +86,15 @@ def key_completion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     complete to the delete that ended it (open if it is still complete)."""
     changes = running.completion_changelog(read_messages(spark, data_dir), with_payload=False)
     return running.completion_intervals(changes)
+
+
+def restore_undone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of every aggregate and rebuild from it the last complete one of keys that a later
+    message undid."""
+    path = scratch_path(spark, "aggregate-history")
+    steps = history.message_history(read_messages(spark, data_dir))
+    steps.write.parquet(path)
+    stored = spark.read.schema(steps.schema).parquet(path)
+    undone = history.undone_keys(stored)
+    rebuilt = history.aggregates_at(stored, undone.select("key", "version"))
+    return rebuilt.join(undone.drop("version"), "key").select("key", "version", "completed_at", "payload_json", "undone_seq", "undone_index")

@@ -61,6 +61,15 @@ def request_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return split.reconcile_deliveries(receipts, good)
 
 
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every request: complete and when, or short, also where requests share a key."""
+    receipts = split.stamp_request_keys(read_requests(spark, data_dir)).select("request_id", "key", "to_complete_at")
+    summary = split.record_summary(decode.good_messages(decode.decode_records(read_topic_records(spark, data_dir))))
+    path = scratch_path(spark, "record-summary")
+    summary.write.parquet(path)  # two branches read it, and records are decoded once
+    return split.request_outcomes(receipts, spark.read.schema(summary.schema).parquet(path))
+
+
 def resend_missing_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the part records that requests lost on the way once more, one folder per topic, so that
     their keys complete. Keys that this cannot complete are listed beside them in ``unrepairable``."""

@@ -101,6 +101,9 @@ def test_compaction_keeps_the_latest_version(spark, tmp_path):
     for _ in range(2):
         compact_log(spark, log, "key", "version")
         assert rows() == [("a", 2), ("b", 1)]
+    # a compaction that died left files, but no mark that it was finished
+    spark.createDataFrame([("a", 2)], "key string, version long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/generation=9")
+    assert rows() == [("a", 2), ("b", 1)]
     append_to_log(spark.createDataFrame([("b", 3)], "key string, version long"), log)
     compact_log(spark, log, "key", "version")
     assert rows() == [("a", 2), ("b", 3)]
