@@ -116,6 +116,25 @@ def test_near_copies_are_found_among_many_lines_with_the_same_words(spark):
     assert set(by_id(lines.find_repeated_lines(docs(spark, *texts)))) == set(range(80, 120))
 
 
+def test_near_copies_that_differ_in_numbers_are_found_in_a_crowd(spark):
+    rng = random.Random(9)
+
+    def filled(words):
+        return " ".join(f"{word} {rng.randint(10, 99)}" if i % 3 == 2 else word for i, word in enumerate(words))
+
+    stories = [f"report of the {sentence(i, 9)}".split() for i in range(40)]
+    texts = [filled(words) for words in stories + stories]
+    assert set(by_id(lines.find_repeated_lines(docs(spark, *texts)))) == set(range(40, 80))
+
+
+def test_lines_of_a_very_long_text_and_clashing_columns(spark):
+    own = [sentence(i, 12) for i in range(3000)]
+    table = docs(spark, "\n".join(own + own[::-1]), own[7]).withColumn("removed_lines", F.lit("x"))
+    kept = by_id(lines.drop_repeated_lines(table))
+    assert kept[0]["text"].split("\n") == own and kept[0]["removed_lines"] == list(range(3000, 6000))
+    assert kept[1]["text"] == "" and kept[1]["kept"] == "x"
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     chinese = "我们每天早上沿着河边的小路走到山下的村庄去买新鲜的面包和牛奶"
     texts = ["Read more here", "read more here!", chinese, chinese.replace("村庄", "城市") + "。", "Yes", "Yes"]
