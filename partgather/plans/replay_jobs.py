@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partgather.functions.keys import hour_start
-from partgather.operators import history, retention, running
+from partgather.operators import history, retention, running, state_size
 from partgather.session import scratch_path
 from partgather.sources.tables import read_messages
 
@@ -81,6 +81,11 @@ def idle_keys_past_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.idle_keys(read_messages(spark, data_dir))
 
 
+def state_size_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and parts that the gatherer's state holds hour by hour, with three days' retention and without."""
+    return state_size.state_size_by_hour(read_messages(spark, data_dir))
+
+
 def key_completion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods during which each key was complete: from the upsert that made it
     complete to the delete that ended it (open if it is still complete)."""
