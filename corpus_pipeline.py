@@ -25,9 +25,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines out that nearly repeat an earlier one; documents with nothing else go."""
-    deduped = lines.drop_repeated_lines(docs)
-    emptied = F.col("removed_lines").isNotNull() & (F.trim("text") == "")
-    changed = F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+    deduped = lines.drop_repeated_lines(docs, removed_col="_removed_lines")
+    emptied = F.col("_removed_lines").isNotNull() & (F.trim("text") == "")
+    changed = F.when(F.col("_removed_lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return deduped.where(~emptied).withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
