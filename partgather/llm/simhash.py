@@ -68,6 +68,19 @@ def leaves(fingerprint: Column, max_bits: int) -> Column:
     return reached
 
 
+def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs of ``first_id`` whose fingerprints, ``bits``, differ in at most ``max_bits`` bits.
+
+    Each fingerprint is in dozens of leaves, which the planner's size estimate leaves out. The hint keeps it
+    from sending them all through the driver as a small table."""
+    placed = classes.select("bits", "first_id", F.explode(leaves(F.col("bits"), max_bits)).alias("leaf"))
+    one, other = placed.alias("one"), placed.hint("merge").alias("other")
+    near = (F.col("one.bits") < F.col("other.bits")) & (
+        F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits"))) <= max_bits
+    )
+    return one.join(other, (F.col("one.leaf") == F.col("other.leaf")) & near).select("one.first_id", "other.first_id")
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -78,13 +91,7 @@ def find_near_duplicates(
     checkpoint_root(spark)
     prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("bits")).checkpoint()
     classes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    placed = classes.select("bits", "first_id", F.explode(leaves(F.col("bits"), max_bits)).alias("leaf"))
-    one, other = placed.alias("one"), placed.alias("other")
-    near = (F.col("one.bits") < F.col("other.bits")) & (
-        F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits"))) <= max_bits
-    )
-    links = one.join(other, (F.col("one.leaf") == F.col("other.leaf")) & near).select("one.first_id", "other.first_id")
-    roots = component_roots(links).withColumnRenamed("node", "first_id")
+    roots = component_roots(near_links(classes, max_bits)).withColumnRenamed("node", "first_id")
     groups = classes.join(roots, "first_id", "left").select("bits", F.coalesce("root", "first_id").alias("component_id"))
     digits = F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint")
     return prints.join(groups, "bits").select("doc_id", digits, "component_id")

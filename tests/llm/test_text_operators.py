@@ -75,6 +75,15 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
     assert found[4]["fingerprint"] == "0" * 16 and root[1] == 0
 
 
+def test_leaves_of_fingerprints_are_not_broadcast(spark, capsys):
+    classes = spark.createDataFrame([(k << 1, k) for k in range(50)], "bits long, first_id long")
+    links = simhash.near_links(classes, 2)
+    assert (0, 1) in {tuple(r) for r in links.collect()}
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = sentence(5, 120)
     texts = [f"Title\n{line}\nlast words", f"Title\n{line.upper()}!\n{sentence(6)}", line + "x", None, ""]
