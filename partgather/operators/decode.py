@@ -20,21 +20,26 @@ REJECTED = ("rejected_key", "rejected_value")
 DROPPED = ("dropped_key", "dropped_value")
 OUTCOMES = (GOOD,) + REJECTED + DROPPED
 
-FILE_SPLIT_BYTES = 128 << 20
+#: Stored bytes of the input for one decoding task. Records are small and compress well, so that is several 100,000 of them.
+TASK_BYTES = 8 << 20
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy decoding when the input is too
-    small to give every core a full file split (for example one file with a
-    single row group). So at most one split per core is ever shuffled. The
-    optimizer's size estimate decides; nothing runs."""
+    """Spread records evenly before CPU-heavy decoding, also if they come in one file
+    with a single row group. Every core has a task, and tasks do not grow with the
+    input, as what follows may sort their rows (a write by outcome does).
+
+    The size of the tables that ``df`` reads decides on the number; nothing runs. An
+    estimate for ``df`` itself would multiply the sizes of joined tables. Micro-batches
+    have no known size and stay as they are."""
     if df.isStreaming:
         return df
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(tables.apply(k).stats().sizeInBytes() for k in range(tables.size()))
+    if size >= 1 << 60:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size < cores * FILE_SPLIT_BYTES:
-        return df.repartition(cores)
-    return df
+    return df.repartition(max(cores, -(-size // TASK_BYTES)), "topic", "partition", "offset")
 
 
 def topic_source(topic):

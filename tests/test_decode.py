@@ -94,6 +94,17 @@ def test_skip_malformed_accounts_for_every_record(spark):
         assert value == VALUE_CASES[off][0]
 
 
+def test_decoding_tasks_do_not_grow_with_the_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decode, "TASK_BYTES", 1000, raising=False)
+    rows = spark.range(2000).selectExpr("'parts.in.1' topic", "0 partition", "id offset", "timestamp_millis(id) timestamp", "cast('1' as binary) key", "cast(uuid() as binary) value")
+    rows.write.parquet(f"{tmp_path}/records")
+    spark.range(1).selectExpr("'parts.in.1' topic", "1 source").write.parquet(f"{tmp_path}/topics")
+    records, topics = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "topics"))
+    for given in (records, records.join(topics, "topic")):
+        sizes = [len(part) for part in decode.decode_records(given).rdd.glom().collect()]
+        assert sum(sizes) == 2000 and max(sizes) < 200
+
+
 def test_encode_then_decode_is_identity(spark):
     # Made-up keys with characters that need escaping.
     keys = ["20260302051916", "", ' "quoted" ', "back\\slash", "tab\tnew\nline", "é"]
