@@ -11,6 +11,9 @@ Integer fields follow the lenient rules of a Java JSON binder: absent or
 ``null`` is 0, an integer is itself, integer text such as ``"2"`` is its
 number, a fraction is truncated toward zero; other text, booleans, objects,
 arrays and values outside INT are errors.
+
+Nearly all records are plain: a short ASCII text as key, and a value that holds
+just the two numbers. A pattern reads these; the parser only sees the others.
 """
 
 from __future__ import annotations
@@ -21,6 +24,14 @@ from pyspark.sql import functions as F
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+#: JSON text of up to 64 ASCII characters without escapes.
+_PLAIN_KEY = r'\A"[ !#-\[\]-~]{0,64}"\z'
+_PLAIN_INT = r"[ \t\n\r]*(-?(?:0|[1-9][0-9]{0,8}))(?:\.[0-9]{1,9})?[ \t\n\r]*"
+#: A message with both fields in their usual order; a fraction falls away.
+_PLAIN_MESSAGE = (
+    r'\A[ \t\n\r]*\{[ \t\n\r]*"messageIndex"[ \t\n\r]*:' + _PLAIN_INT
+    + r',[ \t\n\r]*"toCompleteAt"[ \t\n\r]*:' + _PLAIN_INT + r"\}[ \t\n\r]*\z"
+)
 
 
 def _text(raw: Column) -> Column:
@@ -53,50 +64,57 @@ def with_decoded_key(df: DataFrame, raw: str, out: str) -> DataFrame:
     """Add ``out`` = ``struct<value STRING, state STRING, error STRING>``, the
     decoded JSON key bytes of column ``raw``: a string (unescaped) or a number
     (its text as written)."""
-    t, v, kind = f"{out}__t", f"{out}__v", f"{out}__kind"
-    df = df.withColumn(t, _text(F.col(raw)))
+    text, plain, t, v, kind = (f"{out}__{name}" for name in ("text", "plain", "t", "v", "kind"))
+    df = df.withColumn(text, _text(F.col(raw)))
+    df = df.withColumn(plain, F.coalesce(F.col(text).rlike(_PLAIN_KEY), F.lit(False)))
+    df = df.withColumn(t, F.when(~F.col(plain), F.col(text)))
     df = _with_parsed(df, t, v)
     df = df.withColumn(kind, F.schema_of_variant(F.col(v)))
     rawc, tc, vc, kc = F.col(raw), F.col(t), F.col(v), F.col(kind)
     scalar = (kc == "STRING") | kc.rlike(_NUMBER_TYPE)
     state = (
-        F.when(rawc.isNull(), "null")
+        F.when(F.col(plain), "ok")
+        .when(rawc.isNull(), "null")
         .when(tc.isNull() | vc.isNull(), "bad")
         .when(F.is_variant_null(vc), "null")
         .when(scalar, "ok")
         .otherwise("bad")
     )
     error = (
-        F.when(rawc.isNull(), None)
+        F.when(F.col(plain) | rawc.isNull(), None)
         .when(tc.isNull(), "key: invalid UTF-8")
         .when(vc.isNull(), "key: malformed JSON")
         .when(F.is_variant_null(vc) | scalar, None)
         .otherwise(F.lit("key: not a JSON string or number"))
     )
-    value = F.when(kc == "STRING", F.try_variant_get(vc, "$", "string")).when(
-        kc.rlike(_NUMBER_TYPE), F.regexp_replace(tc, _JSON_SPACE_EDGES, "")
+    value = (
+        F.when(F.col(plain), F.substring(text, F.lit(2), F.length(text) - 2))
+        .when(kc == "STRING", F.try_variant_get(vc, "$", "string"))
+        .when(kc.rlike(_NUMBER_TYPE), F.regexp_replace(tc, _JSON_SPACE_EDGES, ""))
     )
     decoded = F.struct(F.when(state == "ok", value).alias("value"), state.alias("state"), error.alias("error"))
-    return df.withColumn(out, decoded).drop(t, v, kind)
+    return df.withColumn(out, decoded).drop(text, plain, t, v, kind)
+
+
+def _int_value(field: Column) -> Column:
+    """INT value of a parsed field under the lenient rules; null if it has none."""
+    kind = F.schema_of_variant(field)
+    text = F.try_variant_get(field, "$", "string")
+    return (
+        F.when(field.isNull() | (kind == "VOID"), F.lit(0))
+        .when(kind.rlike(_NUMBER_TYPE), F.try_variant_get(field, "$", "int"))
+        # Integer text goes through a checked cast so that out-of-range text fails.
+        .when((kind == "STRING") & text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    )
 
 
 def _with_int_field(df: DataFrame, obj: str, name: str, out: str) -> DataFrame:
     """Add ``out`` = ``struct<value INT, ok BOOLEAN>`` for field ``name`` of the
     parsed object in column ``obj`` under the lenient INT rules."""
-    f, kind = f"{out}__f", f"{out}__kind"
+    f = f"{out}__f"
     df = df.withColumn(f, F.try_variant_get(F.col(obj), f"$.{name}", "variant"))
-    df = df.withColumn(kind, F.schema_of_variant(F.col(f)))
-    fc, kc = F.col(f), F.col(kind)
-    text = F.try_variant_get(fc, "$", "string")
-    value = (
-        F.when(fc.isNull() | (kc == "VOID"), F.lit(0))
-        .when(kc.rlike(_NUMBER_TYPE), F.try_variant_get(fc, "$", "int"))
-        # Integer text goes through a checked cast so that out-of-range text fails.
-        .when((kc == "STRING") & text.rlike(_INTEGER_TEXT), text.try_cast("int"))
-    )
-    return df.withColumn(f, value.cast("int")).withColumn(
-        out, F.struct(F.col(f).alias("value"), F.col(f).isNotNull().alias("ok"))
-    ).drop(f, kind)
+    df = df.withColumn(f, _int_value(F.col(f)).cast("int"))
+    return df.withColumn(out, F.struct(F.col(f).alias("value"), F.col(f).isNotNull().alias("ok"))).drop(f)
 
 
 def with_decoded_message(df: DataFrame, raw: str, out: str) -> DataFrame:
@@ -104,37 +122,41 @@ def with_decoded_message(df: DataFrame, raw: str, out: str) -> DataFrame:
     STRING, error STRING>`` decoded from message bytes in column ``raw``
     (``{"messageIndex":i,"toCompleteAt":n}``). Other field names are ignored;
     repeated names make the record malformed."""
-    t, v, idx, tot = f"{out}__t", f"{out}__v", f"{out}__idx", f"{out}__tot"
-    df = df.withColumn(t, _text(F.col(raw)))
+    text, index, total, t, v, ints = (f"{out}__{name}" for name in ("text", "index", "total", "t", "v", "ints"))
+    df = df.withColumn(text, _text(F.col(raw)))
+    df = df.withColumns({name: F.regexp_extract(text, _PLAIN_MESSAGE, k).try_cast("int") for k, name in ((1, index), (2, total))})
+    plain = F.col(index).isNotNull()
+    df = df.withColumn(t, F.when(~plain, F.col(text)))
     df = _with_parsed(df, t, v)
-    df = _with_int_field(df, v, "messageIndex", idx)
-    df = _with_int_field(df, v, "toCompleteAt", tot)
-    rawc, tc, vc, ic, oc = F.col(raw), F.col(t), F.col(v), F.col(idx), F.col(tot)
+    fields = F.array(*(F.try_variant_get(F.col(v), f"$.{name}", "variant") for name in ("messageIndex", "toCompleteAt")))
+    df = df.withColumn(ints, F.transform(F.when(F.col(v).isNotNull(), fields), _int_value))
+    rawc, tc, vc, ic, oc = F.col(raw), F.col(t), F.col(v), F.col(ints)[0], F.col(ints)[1]
     is_object = tc.rlike(r"^[ \t\n\r]*\{")
     state = (
-        F.when(rawc.isNull(), "null")
+        F.when(plain, "ok")
+        .when(rawc.isNull(), "null")
         .when(tc.isNull() | vc.isNull(), "bad")
         .when(F.is_variant_null(vc), "null")
-        .when(~is_object | ~ic["ok"] | ~oc["ok"], "bad")
+        .when(~is_object | ic.isNull() | oc.isNull(), "bad")
         .otherwise("ok")
     )
     error = (
-        F.when(rawc.isNull(), None)
+        F.when(plain | rawc.isNull(), None)
         .when(tc.isNull(), "value: invalid UTF-8")
         .when(vc.isNull(), "value: malformed JSON or repeated field name")
         .when(F.is_variant_null(vc), None)
         .when(~is_object, "value: not a JSON object")
-        .when(~ic["ok"], "value: messageIndex is not an INT")
-        .when(~oc["ok"], "value: toCompleteAt is not an INT")
+        .when(ic.isNull(), "value: messageIndex is not an INT")
+        .when(oc.isNull(), "value: toCompleteAt is not an INT")
     )
     ok = state == "ok"
     decoded = F.struct(
-        F.when(ok, ic["value"]).alias("message_index"),
-        F.when(ok, oc["value"]).alias("to_complete_at"),
+        F.when(plain, F.col(index)).when(ok, ic).alias("message_index"),
+        F.when(plain, F.col(total)).when(ok, oc).alias("to_complete_at"),
         state.alias("state"),
         error.alias("error"),
     )
-    return df.withColumn(out, decoded).drop(t, v, idx, tot)
+    return df.withColumn(out, decoded).drop(text, index, total, t, v, ints)
 
 
 def with_decoded_aggregate(df: DataFrame, raw: str, out: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partgather.functions.json_codec import encode_key, encode_message_value, with_decoded_aggregate
+from partgather.functions.json_codec import encode_key, encode_message_value, with_decoded_aggregate, with_decoded_key, with_decoded_message
 from partgather.operators import decode
 
 VALUE_CASES = [
@@ -146,3 +146,27 @@ def test_outcomes_cover_the_sample(spark, small_dir, name):
     total = read_topic_records(spark, small_dir).count()
     counted = sum(r.n_records for r in getattr(topic_jobs, name)(spark, small_dir).collect())
     assert counted == total
+
+
+def test_plain_and_parsed_records_follow_the_same_rules(spark):
+    """Records in the usual form are read by a pattern, all others by the parser. The odd ones are made up for this test."""
+    values = {
+        '{"messageIndex":3,"toCompleteAt":7}': (3, 7),
+        '{ "messageIndex" : -1.9,\n "toCompleteAt" : 0 }\n': (-1, 0),
+        '{"messageIndex":-0.5,"toCompleteAt":2147483647}': (0, 2147483647),
+        '{"toCompleteAt":7,"messageIndex":"3"}': (3, 7),
+        '{"messageIndex":1e1,"toCompleteAt":7}': (10, 7),
+        '{"messageIndex":03,"toCompleteAt":7}': None,
+        '{"messageIndex":3,"toCompleteAt":2147483648}': None,
+        '{"messageIndex":3,"toCompleteAt":7}}': None,
+        '{"messageIndex":3,"toCompleteAt":7,"toCompleteAt":7}': None,
+    }
+    rows = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    found = with_decoded_message(rows, "value", "m").select(F.col("value").cast("string"), "m.*").collect()
+    assert {r["value"]: (r["message_index"], r["to_complete_at"]) if r["state"] == "ok" else None for r in found} == values
+    assert all((r["error"] is None) == (r["state"] == "ok") for r in found)
+
+    keys = {'"a b"': "a b", '"a"\n': "a", r'"a"': "a", '"é"': "é", '""': "", " 12 ": "12", '"a""b"': None, '"a\n"': None, '"a': None}
+    rows = spark.createDataFrame([(k.encode(),) for k in keys], "key binary")
+    found = with_decoded_key(rows, "key", "k").select(F.col("key").cast("string"), "k.*").collect()
+    assert {r["key"]: r["value"] for r in found} == keys
