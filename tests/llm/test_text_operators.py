@@ -184,6 +184,22 @@ def test_repeated_strings_match_brute_force(spark):
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for i, r in found.items()} == expected
 
 
+def test_near_copies_store_few_rows_when_repeated_strings_are_removed(spark, monkeypatch):
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(30_000))
+    changed = "".join("#" if at % 300 == 150 else c for at, c in enumerate(text))
+    rows, write = [], substrings.stored
+
+    def counted(df, name):
+        rows.append((found := write(df, name)).count())
+        return found
+
+    monkeypatch.setattr(substrings, "stored", counted)
+    found = by_id(substrings.drop_repeated_strings(docs(spark, text, changed)))
+    assert found[0]["n_removed"] == 0 and found[1]["n_removed"] == len(text) - changed.count("#")
+    assert sum(rows) < len(text) / 6
+
+
 def test_packed_pieces_give_the_tokenizer_s_ids_back(spark):
     from tokenizers import Tokenizer
 
