@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partgather.llm.text import stored
+
 #: Marks before numbers, names and units; their values follow up to the next space.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
 #: Mark before a capitalised word that may be a name or just start a sentence.
@@ -57,12 +59,12 @@ def templates(marked_text: Column) -> Column:
     return F.array(*[F.split(F.regexp_replace(text, rf"({MARKS})\S+", "$1"), " ") for text in (inside, every, none)])
 
 
-def windows(templates: Column, width: int, of_window: Callable[[Column], Column]) -> Column:
-    """The distinct ``of_window`` of all templates for each run of ``width`` words, in order."""
+def windows(templates: Column, width: int, of_window: Callable[[list[Column]], Column]) -> Column:
+    """``of_window`` of every template for each run of ``width`` words, in order."""
 
     def each(templates: Column) -> Column:
-        starts = F.when(F.size(templates[0]) >= width, F.sequence(F.lit(1), F.size(templates[0]) - (width - 1)))
-        return F.transform(starts, lambda start: F.array_distinct(F.array(*[of_window(F.slice(templates[k], start, width)) for k in range(3)])))
+        starts = F.when(F.size(templates[0]) >= width, F.sequence(F.lit(0), F.size(templates[0]) - width))
+        return F.transform(starts, lambda start: F.array(*[of_window([F.get(templates[k], start + i) for i in range(width)]) for k in range(3)]))
 
     return F.transform(F.array(templates), each)[0]  # within the outer transform the words are computed only once
 
@@ -79,16 +81,21 @@ def find_leaks(
     """``doc_id``, ``item_id`` and ``coverage``, the share of the item's windows that the document holds."""
     marked_docs = docs.select(F.col(id_col).alias("doc_id"), marked(F.col(text_col)).alias("marked"))
     marked_items = items.select(F.col(item_col).alias("item_id"), marked(F.col(text_col)).alias("item")).distinct()
-    item_windows = windows(templates(F.col("item")), width, lambda words: F.struct(F.xxhash64(words).alias("hash"), F.array_join(words, "").alias("words")))
+
+    def hash_and_words(words: list[Column]) -> Column:
+        return F.struct(F.xxhash64(*[F.xxhash64(word) for word in words]).alias("hash"), F.concat(*words).alias("words"))
+
+    item_windows = windows(templates(F.col("item")), width, hash_and_words)
     item_windows = marked_items.select("item_id", "item", F.posexplode(item_windows).alias("item_at", "forms"))
     item_windows = item_windows.where(~F.col("forms")[0]["words"].rlike(f"^{MARKS}+$"))
     totals = item_windows.groupBy("item_id", "item").agg(F.count("*").alias("total"))
-    item_windows = item_windows.select("item_id", "item", "item_at", F.explode("forms").alias("window"))
+    item_windows = item_windows.select("item_id", "item", "item_at", F.explode(F.array_distinct("forms")).alias("window"))
     item_windows = item_windows.select("item_id", "item", "item_at", "window.hash").where(~F.col("window.words").rlike(f"^{MARKS}+$"))
     keys = item_windows.select("hash", "item_id", "item_at", F.xxhash64("item").alias("item_hash"))
     keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_WINDOWS else keys
 
-    doc_windows = F.posexplode(windows(templates(F.col("marked")), width, F.xxhash64)).alias("at", "forms")
+    hashed = F.transform(templates(F.col("marked")), lambda words: F.transform(words, lambda word: F.xxhash64(word)))  # each word once, not per window
+    doc_windows = F.posexplode(windows(hashed, width, lambda hashes: F.xxhash64(*hashes))).alias("at", "forms")
     held = marked_docs.select("doc_id", doc_windows).select("doc_id", "at", F.explode("forms").alias("hash")).join(keys, "hash")
     passages = held.groupBy("doc_id", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
     passages = passages.agg(F.collect_set("item_at").alias("places"))
@@ -99,6 +106,7 @@ def find_leaks(
 
     totals = totals.withColumn("item_hash", F.xxhash64("item"))
     likely = found.join(totals, ["item_id", "item_hash"]).where(coverage(F.col("passages")) >= similarity)
+    likely = stored(likely, "likely-leaks")  # both kinds of items below need it, and it takes all windows of the corpus
 
     def consistent(passage: Column) -> Column:
         """Whether each value of the item stands for one value of the document throughout the passage."""

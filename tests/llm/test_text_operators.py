@@ -167,6 +167,14 @@ def test_names_at_sentence_starts_and_changed_case_are_matched(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(0, 1), (1, 2), (2, 2)]
 
 
+def test_windows_of_the_documents_are_computed_once(spark, capsys):
+    items = spark.createDataFrame([(1, "a train leaves at 9 and reaches the coast at noon"), (2, sentence(8, 12))], "item_id long, text string")
+    leaks = decontaminate.find_leaks(docs(spark, "a train leaves at 7 and reaches the coast at noon", sentence(8, 12), sentence(9)), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks.collect()) == [(0, 1), (1, 2)]
+    leaks.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(4)
     parts = ["".join(rng.choice("abc dé") for _ in range(n)) for n in (90, 110, 130, 170, 260, 700)] + ["xy" * 80, "z" * 300]
